@@ -27,39 +27,56 @@ def _is_number(t: Column) -> Column:
     return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
-def _field(v: Column, name: str) -> tuple[Column, Column]:
-    sub = F.try_variant_get(v, f"$.{name}", "variant")
-    return sub, F.schema_of_variant(sub)
+def _fenced(df: DataFrame, cols: list[Column]) -> DataFrame:
+    """Project ``cols`` behind a generator so later filters cannot inline them.
+
+    A filter on parsed fields would otherwise be pushed below the projection
+    with every reference replaced by its expression, parsing each payload once
+    per reference instead of once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))
 
 
-def _typed_field(v: Column, name: str) -> Column:
-    sub, t = _field(v, name)
+def _typed_field(name: str) -> Column:
+    sub, t = F.col(f"_s_{name}"), F.col(f"_t_{name}")
     as_text = F.try_variant_get(sub, "$", "string")
     if name in INT_FIELDS:
         from_number = F.try_variant_get(sub, "$", "decimal(38,18)")
         from_text = F.when(full_match(as_text, DECIMAL_TEXT), as_text.try_cast("decimal(38,18)"))
         d = F.when(_is_number(t), from_number).when(t == "STRING", from_text)
-        return F.when(d == F.floor(d), d.try_cast("int")).alias(name)
+        return F.when(d == F.floor(d), d.try_cast("int"))
     if name in MONEY_FIELDS:
         from_number = F.try_variant_get(sub, "$", "double")
         from_text = F.when(full_match(as_text, DECIMAL_TEXT), as_text.try_cast("double"))
-        return F.when(_is_number(t), from_number).when(t == "STRING", from_text).alias(name)
+        return F.when(_is_number(t), from_number).when(t == "STRING", from_text)
     text = F.when(t == "STRING", as_text)
     if name == "event_date":
-        return F.when(text_to_date(text).isNotNull(), text).alias(name)
-    return text.alias(name)
+        return F.when(text_to_date(text).isNotNull(), text)
+    return text
 
 
 def parse_payloads(df: DataFrame, payload: str = "payload", keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
     """One row per submission: ``is_object`` and the 14 typed sale fields.
 
-    Fields are read by exact name; extra names are ignored; when the body is
-    not one JSON object every field is NULL.
+    Each payload is parsed once.  Fields are read by exact name; extra names
+    are ignored; when the body is not one JSON object every field is NULL.
     """
-    parsed = df.select(*keep, F.try_parse_json(F.col(payload)).alias("_v"))
+    v = F.try_parse_json(F.col(payload)).alias("_v")
+    parsed = _fenced(df, [*[F.col(k) for k in keep], v])
     is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    parsed = parsed.select(*keep, F.when(is_object, F.col("_v")).alias("_v"), is_object.alias("is_object"))
-    return parsed.select(*keep, "is_object", *[_typed_field(F.col("_v"), f) for f in SOURCE_FIELDS])
+    obj = F.when(is_object, F.col("_v"))
+    subs = _fenced(
+        parsed,
+        [*[F.col(k) for k in keep], is_object.alias("is_object"),
+         *[F.try_variant_get(obj, f"$.{f}", "variant").alias(f"_s_{f}") for f in SOURCE_FIELDS]],
+    )
+    typed = _fenced(
+        subs,
+        [*[F.col(k) for k in keep], F.col("is_object"),
+         *[F.col(f"_s_{f}") for f in SOURCE_FIELDS],
+         *[F.schema_of_variant(F.col(f"_s_{f}")).alias(f"_t_{f}") for f in SOURCE_FIELDS]],
+    )
+    return _fenced(typed, [*[F.col(k) for k in keep], F.col("is_object"), *[_typed_field(f).alias(f) for f in SOURCE_FIELDS]])
 
 
 def contract_failures() -> list[tuple[str, Column]]:
