@@ -1,0 +1 @@
+"""Table storage on plain Parquet folders: append, overwrite, partition replacement and workspaces."""
