@@ -66,16 +66,23 @@ def source_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.unionByName(staged)
 
 
-def latest_file_lines(raw: DataFrame) -> DataFrame:
-    """One typed line per typed transaction id: latest arrival, then greatest raw text."""
-    typed = raw.select(
+def typed_with_raw(raw: DataFrame) -> DataFrame:
+    """Typed lines that also carry the raw text of the 14 fields (as ``_raw_<field>``)."""
+    return raw.select(
         *typed_source_columns(), "file_name", "landed_at",
         *[F.col(f).alias(f"_raw_{f}") for f in SOURCE_FIELDS],
     )
-    best = latest_per_key(
-        typed, ["transaction_id"], [F.col("landed_at"), *[F.col(f"_raw_{f}") for f in SOURCE_FIELDS]]
-    )
-    return best.select(*TYPED_LINE_COLUMNS)
+
+
+def raw_line_order() -> list:
+    """Latest arrival first, then the greatest raw text in source column order (NULL lowest)."""
+    return [F.col("landed_at"), *[F.col(f"_raw_{f}") for f in SOURCE_FIELDS]]
+
+
+def latest_file_lines(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """One typed line per typed transaction id: latest arrival, then greatest raw text."""
+    best = latest_per_key(typed_with_raw(raw), ["transaction_id"], raw_line_order())
+    return best if keep_raw else best.select(*TYPED_LINE_COLUMNS)
 
 
 def dedup_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +129,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: lines, repeats, unparsable fields, rule failures and unknown products."""
     return quality.load_quality(
-        landing.file_lines(spark, data_dir).drop("coupon_code"),
+        landing.file_lines(spark, data_dir),
         landing.product_snapshots(spark, data_dir).select("product_id"),
     )
 

@@ -225,19 +225,24 @@ def upsert_partitioned(
     scratch: str,
     order=None,
     sort_by: tuple[str, ...] = (),
-) -> int:
+    target: DataFrame | None = None,
+) -> list:
     """Upsert ``new_rows`` into a partitioned table, rewriting only touched partitions.
 
     Touched partitions are those of the new rows and of the stored rows they
     replace, so a key whose partition value changed leaves its old partition.
     With ``order`` the newer version wins (keys match NULL-safe); without it the
     new row always wins.  Partitions left without rows are overwritten empty.
+    Returns the touched partition values.
     """
-    target = tables.read_or_none(spark, path, schema)
+    if target is None:
+        target = tables.read_or_none(spark, path, schema)
     if order is not None:
         new_rows = latest_per_key_ordered(new_rows, keys, order)
     if target is None:
-        return tables.replace_partitions(new_rows.select(*schema.fieldNames()), path, partition_col, sort_by=sort_by)
+        touched = tables.distinct_values(new_rows, partition_col)
+        tables.replace_partitions(new_rows.select(*schema.fieldNames()), path, partition_col, sort_by=sort_by)
+        return touched
     nk = new_rows.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
     old_versions = target.join(nk, cond_for(target, nk, keys), "left_semi")
     touched = tables.distinct_values(
@@ -258,9 +263,8 @@ def upsert_partitioned(
     kept = part_rows.join(nk, cond_for(part_rows, nk, keys), "left_anti")
     merged = kept.unionByName(winners.select(*schema.fieldNames()))
     staged = tables.stage(spark, merged, scratch, schema)
-    present = set(tables.distinct_values(staged, partition_col))
-    cleared = [v for v in touched if v not in present]
-    return tables.replace_partitions(staged, path, partition_col, cleared=cleared, sort_by=sort_by)
+    tables.replace_partitions(staged, path, partition_col, cleared=touched, sort_by=sort_by)
+    return touched
 
 
 def cond_for(left: DataFrame, nk: DataFrame, keys: list[str]) -> Column:
@@ -279,13 +283,14 @@ def latest_per_key_ordered(df: DataFrame, keys: list[str], order) -> DataFrame:
 
 def upsert_silver(
     spark: SparkSession, wh: Warehouse, run_at: dt.datetime, ingested_at: dt.datetime | None = None
-) -> dict[str, int]:
+) -> dict:
     """Clean, flag and deduplicate bronze rows and upsert them into silver by ``transaction_id``.
 
     With ``ingested_at`` only the bronze rows of that run are read (the
     ``ingestion_date`` partition is pruned); otherwise all of bronze.  A stored
     newer version is never replaced by an older one, so replays change no
-    business column.  Silver is stored by ``event_date``.
+    business column.  Silver is stored by ``event_date``.  Returns the rows read
+    and merged and the touched event dates (the dates whose marts may change).
     """
     bronze = read_bronze(spark, wh)
     if ingested_at is not None:
@@ -293,14 +298,13 @@ def upsert_silver(
         bronze = bronze.where((F.col("ingestion_date") == utc_date(at)) & (F.col("_ingested_at") == at))
     counted, obs = tables.counted(bronze, "silver_read")
     shaped = to_silver_shape(counted, _ts(run_at)).select(*SILVER_STORED)
-    winners = tables.stage(spark, latest_versions(shaped), wh.scratch("silver_new"), SILVER_SCHEMA)
+    winners, merged_rows = tables.stage_counted(spark, latest_versions(shaped), wh.scratch("silver_new"), SILVER_SCHEMA)
     rows_read = tables.observed_rows(obs)
-    merged_rows = winners.count()
-    upsert_partitioned(
+    touched = upsert_partitioned(
         spark, wh.silver, winners, ["transaction_id"], "event_date", SILVER_SCHEMA,
         wh.scratch("silver_merge"), order=version_order,
     )
-    return {"rows_read": rows_read, "rows_merged": merged_rows}
+    return {"rows_read": rows_read, "rows_merged": merged_rows, "touched_dates": touched}
 
 
 def read_silver(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -360,7 +364,11 @@ def publish_margin_mart(spark: SparkSession, wh: Warehouse) -> int:
 
 
 def refresh_sales_marts_for_dates(spark: SparkSession, wh: Warehouse, dates: list) -> None:
-    """Recompute both sales marts for ``dates`` from silver; dates left without valid sales are emptied."""
+    """Recompute both sales marts for ``dates`` from silver; dates left without valid sales are emptied.
+
+    The silver read is pruned to the dates' partitions; each mart's rewrite
+    touches only those dates.
+    """
     if not dates:
         return
     keep = [d for d in dates if d is not None]
@@ -372,10 +380,9 @@ def refresh_sales_marts_for_dates(spark: SparkSession, wh: Warehouse, dates: lis
         (marts.sales_by_region(valid), wh.region_mart, "region", REGION_SCHEMA),
         (marts.sales_by_category(valid), wh.category_mart, "category", CATEGORY_SCHEMA),
     ):
-        staged = tables.stage(spark, agg.select(*schema.fieldNames()), wh.scratch("mart_dates"), schema)
-        present = set(tables.distinct_values(staged, "event_date"))
-        cleared = [d for d in dates if d not in present]
-        tables.replace_partitions(staged, path, "event_date", cleared=cleared, sort_by=("event_date", dim))
+        tables.replace_partitions(
+            agg.select(*schema.fieldNames()), path, "event_date", cleared=dates, sort_by=("event_date", dim)
+        )
 
 
 def read_mart(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -239,12 +239,10 @@ def run_load(
     appended = jobs.ingest_bronze(spark, lines, wh, run_at, load_start=month, load_end=end, staged_since=month)
     if stop_after_bronze:
         return {"bronze": appended}
-    dates = None
-    if refresh_marts:
-        dates = tables.distinct_values(jobs.affected_dates_of_load(spark, wh, run_at), "event_date")
     counts = jobs.upsert_silver(spark, wh, run_at, ingested_at=run_at)
     if refresh_marts:
-        jobs.refresh_sales_marts_for_dates(spark, wh, dates)
+        # the silver partitions the upsert touched are exactly the affected event dates
+        jobs.refresh_sales_marts_for_dates(spark, wh, counts["touched_dates"])
     return {"bronze": appended, **counts}
 
 

@@ -6,9 +6,9 @@ Spark code (window functions instead of struct maxima, JSON functions instead
 of VARIANT) and serve as oracles in the tests.
 """
 
-# Typed file lines, staged submissions and silver (latest version per id).
-SILVER_SALES_CTE = r"""
-WITH file_lines AS (
+# Typed file lines: the fixed source schema applied to the raw text.
+FILE_LINES_CTE = r"""
+file_lines AS (
   SELECT
     CASE WHEN transaction_id <> '' THEN transaction_id END AS transaction_id,
     CASE WHEN event_date <> '' THEN event_date END AS event_date,
@@ -29,7 +29,12 @@ WITH file_lines AS (
     CASE WHEN payment_method <> '' THEN payment_method END AS payment_method,
     file_name, landed_at
   FROM txn_file_rows
-), subs AS (
+)
+"""
+
+# Submissions: JSON fields by type, the record contract, and the accepted (staged) records.
+SUBMISSIONS_CTE = r"""
+subs AS (
   SELECT record_id, submitted_at,
          CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload::JSON END AS j
   FROM txn_submissions
@@ -77,7 +82,12 @@ WITH file_lines AS (
     AND product_id IS NOT NULL AND product_name IS NOT NULL AND category IS NOT NULL
     AND quantity > 0 AND unit_price IS NOT NULL AND discount_pct BETWEEN 0 AND 100
     AND discount_amount IS NOT NULL AND total_amount IS NOT NULL AND payment_method IS NOT NULL
-), versions AS (
+)
+"""
+
+# Silver: the latest version per transaction id over file lines and staged records.
+SILVER_CTE = r"""
+versions AS (
   SELECT transaction_id, event_date, store_id, region, customer_id, product_id, product_name, category,
          quantity, unit_price, discount_pct, discount_amount, total_amount, payment_method,
          landed_at AS arrived_at, 0 AS staged_first, file_name AS source_file
@@ -110,22 +120,289 @@ WITH file_lines AS (
 )
 """
 
-DAILY_SALES_BY_REGION_SQL = SILVER_SALES_CTE + r"""
-SELECT event_date, region,
-       CAST(sum(CAST(round(total_amount * 100) AS BIGINT)) AS BIGINT) / 100.0 AS total_revenue,
-       CAST(count(*) AS INTEGER) AS total_transactions,
-       CAST(sum(quantity) AS INTEGER) AS total_units,
-       avg(discount_pct) AS avg_discount_pct
-FROM silver WHERE _is_valid
-GROUP BY event_date, region
+SILVER_SALES_CTE = "WITH " + FILE_LINES_CTE + ",\n" + SUBMISSIONS_CTE + ",\n" + SILVER_CTE
+
+
+_CENTS = "TRY_CAST(round({x} * 100) AS BIGINT)"
+_VALID_DATE = "CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({x} AS DATE) END"
+_RAW_ORDER = ", ".join(
+    f"{f} DESC NULLS LAST"
+    for f in ("transaction_id", "event_date", "store_id", "region", "customer_id", "product_id", "product_name",
+              "category", "quantity", "unit_price", "discount_pct", "discount_amount", "total_amount", "payment_method")
+)
+
+REGION_MART_CTE = r"""
+region_mart AS (
+  SELECT event_date, region,
+         sum(TRY_CAST(round(total_amount * 100) AS BIGINT)) / 100.0 AS total_revenue,
+         CAST(count(*) AS INTEGER) AS total_transactions,
+         CAST(sum(quantity) AS INTEGER) AS total_units,
+         avg(discount_pct) AS avg_discount_pct
+  FROM silver WHERE _is_valid
+  GROUP BY event_date, region
+)"""
+
+CATEGORY_MART_CTE = r"""
+category_mart AS (
+  SELECT event_date, category,
+         sum(TRY_CAST(round(total_amount * 100) AS BIGINT)) / 100.0 AS total_revenue,
+         CAST(count(*) AS INTEGER) AS total_transactions,
+         CAST(sum(quantity) AS INTEGER) AS total_units,
+         avg(unit_price) AS avg_unit_price
+  FROM silver WHERE _is_valid
+  GROUP BY event_date, category
+)"""
+
+ENRICHED_CTE = r"""
+enriched AS (
+  SELECT s.*, p.supplier, p.cost_price, p.is_active
+  FROM silver s
+  LEFT JOIN (SELECT * FROM product_snapshots WHERE snapshot_date = DATE '2024-10-01') p
+    ON s.product_id = p.product_id
+)"""
+
+MARGIN_MART_CTE = r"""
+margin_mart AS (
+  SELECT event_date, category, total_revenue, total_cost,
+         total_revenue - total_cost AS gross_margin,
+         CASE WHEN total_revenue <> 0 THEN (total_revenue - total_cost) / total_revenue * 100 END AS margin_pct
+  FROM (
+    SELECT event_date, category,
+           sum(TRY_CAST(round(total_amount * 100) AS BIGINT)) / 100.0 AS total_revenue,
+           sum(cost_price * quantity) AS total_cost
+    FROM enriched WHERE _is_valid AND is_active
+    GROUP BY event_date, category)
+)"""
+
+DAILY_SALES_BY_REGION_SQL = SILVER_SALES_CTE + "," + REGION_MART_CTE + "\nSELECT * FROM region_mart"
+
+DAILY_SALES_BY_CATEGORY_SQL = SILVER_SALES_CTE + "," + CATEGORY_MART_CTE + "\nSELECT * FROM category_mart"
+
+DAILY_MARGIN_BY_CATEGORY_SQL = SILVER_SALES_CTE + "," + ENRICHED_CTE + "," + MARGIN_MART_CTE + "\nSELECT * FROM margin_mart"
+
+VALID_ACTIVE_SALES_SQL = SILVER_SALES_CTE + "," + ENRICHED_CTE + r"""
+SELECT transaction_id, event_date, category, quantity, total_amount, supplier, cost_price
+FROM enriched WHERE _is_valid AND is_active
+"""
+
+PARSE_SALES_CSV_SQL = "WITH " + FILE_LINES_CTE + "\nSELECT * FROM file_lines"
+
+PARSE_EVENT_DATES_SQL = (
+    "SELECT transaction_id, event_date AS event_text, "
+    + _VALID_DATE.format(x="event_date")
+    + " AS event_date FROM txn_file_rows"
+)
+
+FLAG_SALES_VALIDITY_SQL = "WITH " + FILE_LINES_CTE + r"""
+SELECT transaction_id, file_name, landed_at, customer_id, total_amount,
+       (customer_id IS NULL OR trim(customer_id, ' ') = '') AS bad_customer,
+       (total_amount IS NULL OR isnan(total_amount) OR isinf(total_amount) OR total_amount <= 0) AS bad_amount,
+       NOT ((customer_id IS NULL OR trim(customer_id, ' ') = '')
+            OR (total_amount IS NULL OR isnan(total_amount) OR isinf(total_amount) OR total_amount <= 0)) AS _is_valid
+FROM file_lines
+"""
+
+PARSE_SUBMITTED_JSON_SQL = "WITH " + SUBMISSIONS_CTE + r"""
+SELECT record_id, is_object, transaction_id, event_date, store_id, region, customer_id, product_id,
+       product_name, category, quantity, unit_price, discount_pct, discount_amount, total_amount, payment_method
+FROM sub_typed
 """
 
-DAILY_SALES_BY_CATEGORY_SQL = SILVER_SALES_CTE + r"""
-SELECT event_date, category,
-       CAST(sum(CAST(round(total_amount * 100) AS BIGINT)) AS BIGINT) / 100.0 AS total_revenue,
-       CAST(count(*) AS INTEGER) AS total_transactions,
-       CAST(sum(quantity) AS INTEGER) AS total_units,
-       avg(unit_price) AS avg_unit_price
-FROM silver WHERE _is_valid
-GROUP BY event_date, category
+VALIDATE_SUBMITTED_RECORDS_SQL = "WITH " + SUBMISSIONS_CTE + r"""
+, judged AS (
+  SELECT record_id, transaction_id,
+    CASE WHEN NOT is_object THEN ['payload'] ELSE list_filter([
+      CASE WHEN transaction_id IS NULL THEN 'transaction_id' END,
+      CASE WHEN event_date IS NULL THEN 'event_date' END,
+      CASE WHEN store_id IS NULL THEN 'store_id' END,
+      CASE WHEN region IS NULL OR region NOT IN ('North', 'South', 'East', 'West', 'Central') THEN 'region' END,
+      CASE WHEN customer_id IS NULL THEN 'customer_id' END,
+      CASE WHEN product_id IS NULL THEN 'product_id' END,
+      CASE WHEN product_name IS NULL THEN 'product_name' END,
+      CASE WHEN category IS NULL THEN 'category' END,
+      CASE WHEN quantity IS NULL OR quantity <= 0 THEN 'quantity' END,
+      CASE WHEN unit_price IS NULL THEN 'unit_price' END,
+      CASE WHEN discount_pct IS NULL OR discount_pct < 0 OR discount_pct > 100 THEN 'discount_pct' END,
+      CASE WHEN discount_amount IS NULL THEN 'discount_amount' END,
+      CASE WHEN total_amount IS NULL THEN 'total_amount' END,
+      CASE WHEN payment_method IS NULL THEN 'payment_method' END], lambda x: x IS NOT NULL) END AS reasons
+  FROM sub_typed)
+SELECT record_id, transaction_id, len(reasons) = 0 AS accepted, reasons FROM judged
 """
+
+DEDUP_LATEST_VERSION_SQL = (
+    "WITH latest_raw AS (SELECT * FROM (SELECT *, row_number() OVER ("
+    "PARTITION BY CASE WHEN transaction_id <> '' THEN transaction_id END "
+    "ORDER BY landed_at DESC, " + _RAW_ORDER + ") AS rn FROM txn_file_rows) WHERE rn = 1), "
+    + FILE_LINES_CTE.replace("FROM txn_file_rows", "FROM latest_raw")
+    + "\nSELECT * FROM file_lines"
+)
+
+DEDUP_LATEST_ALL_TIES_SQL = "WITH " + FILE_LINES_CTE + r"""
+SELECT * EXCLUDE (latest) FROM (
+  SELECT *, max(landed_at) OVER (PARTITION BY transaction_id) AS latest FROM file_lines)
+WHERE landed_at = latest
+"""
+
+AMOUNT_CONSISTENCY_CHECK_SQL = "WITH " + FILE_LINES_CTE + r"""
+, c AS (
+  SELECT *, TRY_CAST(round(unit_price * 100) AS BIGINT) * quantity - TRY_CAST(round(discount_amount * 100) AS BIGINT) AS exp_c,
+         abs(TRY_CAST(round(total_amount * 100) AS BIGINT)) AS tot_c
+  FROM file_lines
+  WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND discount_amount IS NOT NULL AND total_amount IS NOT NULL
+    AND NOT isnan(unit_price) AND NOT isnan(discount_amount) AND NOT isnan(total_amount))
+SELECT transaction_id, file_name, quantity, unit_price, discount_amount, total_amount,
+       exp_c / 100.0 AS expected, (tot_c - exp_c) / 100.0 AS difference
+FROM c WHERE abs(tot_c - exp_c) > 1
+"""
+
+LATE_ARRIVAL_REPORT_SQL = r"""
+WITH d AS (
+  SELECT CASE WHEN regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(event_date AS DATE) END AS ed,
+         CAST(timezone('UTC', landed_at) AS DATE) AS ld
+  FROM txn_file_rows
+), l AS (SELECT ed, date_diff('day', ed, ld) AS lag FROM d WHERE ed IS NOT NULL)
+SELECT CAST(date_trunc('month', ed) AS DATE) AS event_month,
+       CASE WHEN lag <= 0 THEN 'same_day' WHEN lag <= 1 THEN '1_day' WHEN lag <= 3 THEN '2_3_days'
+            WHEN lag <= 7 THEN '4_7_days' WHEN lag <= 30 THEN '8_30_days' ELSE 'over_30_days' END AS bucket,
+       count(*) AS lines, CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM l GROUP BY ALL
+"""
+
+REVENUE_BY_REGION_SQL = SILVER_SALES_CTE + "," + REGION_MART_CTE + r"""
+SELECT region, sum(TRY_CAST(round(total_revenue * 100) AS BIGINT)) / 100.0 AS revenue
+FROM region_mart GROUP BY region ORDER BY revenue DESC, region ASC NULLS LAST
+"""
+
+REVENUE_BY_CATEGORY_SQL = SILVER_SALES_CTE + "," + CATEGORY_MART_CTE + r"""
+SELECT category, sum(TRY_CAST(round(total_revenue * 100) AS BIGINT)) / 100.0 AS revenue, avg(avg_unit_price) AS avg_price
+FROM category_mart GROUP BY category ORDER BY revenue DESC, category ASC NULLS LAST
+"""
+
+FIRST_REGION_MART_ROWS_SQL = SILVER_SALES_CTE + "," + REGION_MART_CTE + r"""
+SELECT * FROM region_mart ORDER BY event_date ASC NULLS LAST, region ASC NULLS LAST LIMIT 10
+"""
+
+REGION_MART_DATE_RANGE_SQL = SILVER_SALES_CTE + "," + REGION_MART_CTE + r"""
+SELECT * FROM region_mart WHERE event_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'
+"""
+
+CATEGORY_MART_DATE_RANGE_SQL = SILVER_SALES_CTE + "," + CATEGORY_MART_CTE + r"""
+SELECT * FROM category_mart WHERE event_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'
+"""
+
+MARGIN_MART_DATE_RANGE_SQL = SILVER_SALES_CTE + "," + ENRICHED_CTE + "," + MARGIN_MART_CTE + r"""
+SELECT * FROM margin_mart WHERE event_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'
+"""
+
+REVENUE_BY_REGION_BETWEEN_DATES_SQL = SILVER_SALES_CTE + "," + REGION_MART_CTE + r"""
+SELECT region, sum(TRY_CAST(round(total_revenue * 100) AS BIGINT)) / 100.0 AS revenue,
+       CAST(sum(total_transactions) AS BIGINT) AS transactions, count(*) AS days
+FROM region_mart WHERE event_date BETWEEN DATE '2024-11-01' AND DATE '2024-12-31'
+GROUP BY region ORDER BY revenue DESC, region ASC NULLS LAST
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = SILVER_SALES_CTE + r"""
+, per AS (
+  SELECT category, product_id, sum(TRY_CAST(round(total_amount * 100) AS BIGINT)) AS c,
+         CAST(sum(quantity) AS BIGINT) AS units
+  FROM silver WHERE _is_valid GROUP BY category, product_id
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY c DESC, product_id ASC NULLS LAST) AS rn FROM per)
+SELECT category, CAST(rn AS INTEGER) AS rank, product_id, c / 100.0 AS revenue, units FROM r WHERE rn <= 10
+"""
+
+MART_RECONCILIATION_SQL = SILVER_SALES_CTE + "," + REGION_MART_CTE + "," + CATEGORY_MART_CTE + r"""
+, r AS (SELECT event_date, sum(TRY_CAST(round(total_revenue * 100) AS BIGINT)) AS rc,
+               CAST(sum(total_transactions) AS BIGINT) AS rt, CAST(coalesce(sum(total_units), 0) AS BIGINT) AS ru
+        FROM region_mart GROUP BY event_date)
+, c AS (SELECT event_date, sum(TRY_CAST(round(total_revenue * 100) AS BIGINT)) AS cc,
+               CAST(sum(total_transactions) AS BIGINT) AS ct, CAST(coalesce(sum(total_units), 0) AS BIGINT) AS cu
+        FROM category_mart GROUP BY event_date)
+SELECT coalesce(r.event_date, c.event_date) AS event_date, rc / 100.0 AS region_revenue, cc / 100.0 AS category_revenue,
+       rt AS region_transactions, ct AS category_transactions, ru AS region_units, cu AS category_units,
+       (rc IS NOT DISTINCT FROM cc) AND (rt IS NOT DISTINCT FROM ct) AND (ru IS NOT DISTINCT FROM cu) AS agrees
+FROM r FULL OUTER JOIN c ON r.event_date IS NOT DISTINCT FROM c.event_date
+"""
+
+UNKNOWN_PRODUCT_SALES_SQL = SILVER_SALES_CTE + r"""
+SELECT product_id, count(*) AS sales, count(*) FILTER (WHERE _is_valid) AS valid_sales,
+       sum(CASE WHEN _is_valid THEN TRY_CAST(round(total_amount * 100) AS BIGINT) END) / 100.0 AS revenue
+FROM silver s
+WHERE NOT EXISTS (SELECT 1 FROM product_snapshots p WHERE p.product_id = s.product_id)
+GROUP BY product_id
+"""
+
+PRODUCT_KEY_UNIQUENESS_CHECK_SQL = r"""
+WITH g AS (
+  SELECT snapshot_date, product_id, count(*) AS rows, list_sort(list_distinct(list(cost_price))) AS costs
+  FROM product_snapshots GROUP BY snapshot_date, product_id HAVING count(*) > 1
+), d AS (
+  SELECT snapshot_date, product_id, count(*) AS distinct_rows
+  FROM (SELECT DISTINCT * FROM product_snapshots) GROUP BY snapshot_date, product_id
+)
+SELECT g.snapshot_date, g.product_id, g.rows, d.distinct_rows, d.distinct_rows > 1 AS conflicting, g.costs
+FROM g JOIN d ON g.snapshot_date = d.snapshot_date AND g.product_id = d.product_id
+"""
+
+LOAD_QUALITY_REPORT_SQL = "WITH " + FILE_LINES_CTE + r"""
+, known AS (SELECT DISTINCT product_id FROM product_snapshots)
+, raw_flags AS (
+  SELECT r.file_name, r.landed_at,
+    (coalesce(r.event_date, '') <> '' AND NOT (regexp_full_match(r.event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+        AND TRY_CAST(r.event_date AS DATE) IS NOT NULL)) AS bad_date,
+    ((coalesce(r.quantity, '') <> '' AND NOT (regexp_full_match(r.quantity, '-?[0-9]+') AND TRY_CAST(r.quantity AS INTEGER) IS NOT NULL))
+     OR (coalesce(r.discount_pct, '') <> '' AND NOT (regexp_full_match(r.discount_pct, '-?[0-9]+') AND TRY_CAST(r.discount_pct AS INTEGER) IS NOT NULL))
+     OR (coalesce(r.unit_price, '') NOT IN ('', 'NaN') AND NOT regexp_full_match(r.unit_price, '-?[0-9]+(\.[0-9]+)?'))
+     OR (coalesce(r.discount_amount, '') NOT IN ('', 'NaN') AND NOT regexp_full_match(r.discount_amount, '-?[0-9]+(\.[0-9]+)?'))
+     OR (coalesce(r.total_amount, '') NOT IN ('', 'NaN') AND NOT regexp_full_match(r.total_amount, '-?[0-9]+(\.[0-9]+)?'))) AS bad_number,
+    (r.customer_id IS NULL OR trim(r.customer_id, ' ') = '') AS blank_customer,
+    r.product_id IS NULL OR NOT EXISTS (SELECT 1 FROM known k WHERE k.product_id = r.product_id) AS unknown_product,
+    CASE WHEN r.total_amount = 'NaN' THEN 'NaN'::DOUBLE
+         WHEN regexp_full_match(r.total_amount, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(r.total_amount AS DOUBLE) END AS amt
+  FROM txn_file_rows r
+), per_file AS (
+  SELECT file_name, max(landed_at) AS landed_at, count(*) AS lines,
+         count(*) FILTER (WHERE bad_date) AS bad_date, count(*) FILTER (WHERE bad_number) AS bad_number,
+         count(*) FILTER (WHERE blank_customer) AS blank_customer,
+         count(*) FILTER (WHERE amt IS NULL OR isnan(amt) OR isinf(amt) OR amt <= 0) AS bad_amount,
+         count(*) FILTER (WHERE unknown_product) AS unknown_product
+  FROM raw_flags GROUP BY file_name
+), distinct_lines AS (SELECT file_name, count(*) AS n FROM (SELECT DISTINCT * FROM txn_file_rows) GROUP BY file_name)
+SELECT p.file_name, p.landed_at, p.lines, p.lines - d.n AS repeated_lines, p.bad_date, p.bad_number,
+       p.blank_customer, p.bad_amount, p.unknown_product
+FROM per_file p JOIN distinct_lines d ON p.file_name = d.file_name
+"""
+
+DUPLICATE_VERSION_REPORT_SQL = r"""
+WITH v AS (SELECT DISTINCT transaction_id, event_date, store_id, region, customer_id, product_id, product_name, category,
+                  quantity, unit_price, discount_pct, discount_amount, total_amount, payment_method
+           FROM txn_file_rows WHERE transaction_id IS NOT NULL)
+, per AS (
+  SELECT transaction_id, count(*) AS lines, count(DISTINCT file_name) AS files,
+         min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+         count(DISTINCT CASE WHEN regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(event_date AS DATE) END) > 1 AS date_moved
+  FROM txn_file_rows WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1)
+, nv AS (SELECT transaction_id, count(*) AS versions FROM v GROUP BY transaction_id)
+, at_last AS (
+  SELECT t.transaction_id, count(*) AS n FROM (
+    SELECT DISTINCT r.transaction_id, r.event_date, r.store_id, r.region, r.customer_id, r.product_id, r.product_name,
+           r.category, r.quantity, r.unit_price, r.discount_pct, r.discount_amount, r.total_amount, r.payment_method
+    FROM txn_file_rows r JOIN per p ON r.transaction_id = p.transaction_id AND r.landed_at = p.last_landed) t
+  GROUP BY t.transaction_id)
+SELECT p.transaction_id, p.lines, nv.versions, p.files, p.first_landed, p.last_landed, a.n > 1 AS tied_latest, p.date_moved
+FROM per p JOIN nv ON p.transaction_id = nv.transaction_id JOIN at_last a ON p.transaction_id = a.transaction_id
+"""
+
+UPSERT_BY_KEY_SQL = (
+    "WITH before_raw AS (SELECT * FROM (SELECT *, row_number() OVER ("
+    "PARTITION BY CASE WHEN transaction_id <> '' THEN transaction_id END "
+    "ORDER BY landed_at DESC, " + _RAW_ORDER + ") AS rn FROM txn_file_rows WHERE landed_at < TIMESTAMPTZ '2024-07-01 00:00:00+00') WHERE rn = 1), "
+    "after_raw AS (SELECT * FROM (SELECT *, row_number() OVER ("
+    "PARTITION BY CASE WHEN transaction_id <> '' THEN transaction_id END "
+    "ORDER BY landed_at DESC, " + _RAW_ORDER + ") AS rn FROM txn_file_rows WHERE landed_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00') WHERE rn = 1), "
+    + FILE_LINES_CTE.replace("file_lines AS", "tgt AS").replace("FROM txn_file_rows", "FROM before_raw") + ", "
+    + FILE_LINES_CTE.replace("file_lines AS", "src AS").replace("FROM txn_file_rows", "FROM after_raw")
+    + "\nSELECT * FROM tgt WHERE NOT EXISTS (SELECT 1 FROM src WHERE src.transaction_id IS NOT DISTINCT FROM tgt.transaction_id)"
+    + "\nUNION ALL SELECT * FROM src"
+)

@@ -73,9 +73,19 @@ def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = N
         raise
 
 
-def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+def counted(df: DataFrame, name: str, values_of: str | None = None) -> tuple[DataFrame, Observation]:
+    """``df`` with an observation of its row count (and of the distinct values of a
+    low-cardinality column, such as a partition column), filled by the next action."""
     obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if values_of is not None:
+        metrics.append(F.collect_set(F.coalesce(F.col(values_of).cast("string"), F.lit(NULL_PARTITION))).alias("values"))
+    return df.observe(obs, *metrics), obs
+
+
+def observed_values(obs: Observation) -> set[str]:
+    """Distinct observed values as partition-directory text (NULL as the default partition name)."""
+    return set(obs.get.get("values") or [])
 
 
 def observed_rows(obs: Observation) -> int:
@@ -115,14 +125,23 @@ def stage(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType |
     return read(spark, path, schema or df.schema)
 
 
+def stage_counted(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType | None = None) -> tuple[DataFrame, int]:
+    """``stage`` that also returns the number of rows written, observed during the write."""
+    out, obs = counted(df, "stage")
+    staged = stage(spark, out, path, schema or df.schema)
+    return staged, observed_rows(obs)
+
+
 def partition_dir(path: str, column: str, value) -> str:
+    return f"{path.rstrip('/')}/{column}={_partition_text(value)}"
+
+
+def _partition_text(value) -> str:
     if value is None:
-        text = NULL_PARTITION
-    elif isinstance(value, (dt.date, dt.datetime)):
-        text = value.isoformat()
-    else:
-        text = str(value)
-    return f"{path.rstrip('/')}/{column}={text}"
+        return NULL_PARTITION
+    if isinstance(value, (dt.date, dt.datetime)):
+        return value.isoformat()
+    return str(value)
 
 
 def replace_partitions(
@@ -135,8 +154,9 @@ def replace_partitions(
 ) -> int:
     """Rewrite only the partitions present in ``df``; empty ``df`` changes nothing.
 
-    Each value in ``cleared`` that has no row in ``df`` is overwritten with an
-    empty file, so a partition whose rows all moved away holds no rows.  Rows are
+    Each value in ``cleared`` that gets no row from ``df`` is overwritten with an
+    empty file, so a partition whose rows all moved away holds no rows.  The
+    partitions written are observed during the write itself.  Rows are
     hash-partitioned on the partition column first, giving one file per
     partition, and sorted within it for clustering.
     """
@@ -144,16 +164,18 @@ def replace_partitions(
     data = df.repartition(partition_col)
     if sort_by:
         data = data.sortWithinPartitions(*sort_by)
-    out, obs = counted(data, "replace")
+    out, obs = counted(data, "replace", values_of=partition_col)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
+    written = observed_values(obs)
     schema = data_schema or T.StructType([f for f in df.schema.fields if f.name != partition_col])
     for value in cleared:
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(partition_dir(path, partition_col, value))
+        if _partition_text(value) not in written:
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(partition_dir(path, partition_col, value))
     return observed_rows(obs)
 
 
