@@ -55,12 +55,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the session has cores.
+
+    Parquet cannot split a row group, so a delivery written as a few large row
+    groups is scanned by a few tasks while the CPU-heavy parsing that follows
+    leaves the other cores idle.  Such a scan is redistributed round-robin; a
+    scan that already has enough tasks (the usual case on a cluster) is left
+    alone and costs no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "txn_file_rows")
+    return spread(read_table(spark, data_dir, "txn_file_rows"))
 
 
 def submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "txn_submissions")
+    return spread(read_table(spark, data_dir, "txn_submissions"))
 
 
 def product_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
