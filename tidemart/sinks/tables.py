@@ -59,8 +59,20 @@ def read(spark: SparkSession, path: str, schema: T.StructType | None = None, mer
     return df
 
 
+def path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether ``path`` exists, asked of the Hadoop file system; ``None`` when it cannot be asked."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    except Exception:
+        return None
+
+
 def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The table at ``path``, or ``None`` when no table was written there yet."""
+    if path_exists(spark, path) is False:
+        return None
     try:
         df = read(spark, path, schema)
         df.schema  # resolves the relation; raises when the folder does not exist
