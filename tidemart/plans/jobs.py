@@ -226,6 +226,8 @@ def upsert_partitioned(
     order=None,
     sort_by: tuple[str, ...] = (),
     target: DataFrame | None = None,
+    deduplicated: bool = False,
+    small: bool = False,
 ) -> list:
     """Upsert ``new_rows`` into a partitioned table, rewriting only touched partitions.
 
@@ -233,16 +235,19 @@ def upsert_partitioned(
     replace, so a key whose partition value changed leaves its old partition.
     With ``order`` the newer version wins (keys match NULL-safe); without it the
     new row always wins.  Partitions left without rows are overwritten empty.
-    Returns the touched partition values.
+    Returns the touched partition values.  ``deduplicated`` says the new rows
+    already hold one row per key.
     """
     if target is None:
         target = tables.read_or_none(spark, path, schema)
-    if order is not None:
+    if order is not None and not deduplicated:
         new_rows = latest_per_key_ordered(new_rows, keys, order)
     if target is None:
-        touched = tables.distinct_values(new_rows, partition_col)
-        tables.replace_partitions(new_rows.select(*schema.fieldNames()), path, partition_col, sort_by=sort_by)
-        return touched
+        _, written = tables.write_partitions(
+            new_rows.select(*schema.fieldNames()), path, partition_col, sort_by=sort_by, small=small
+        )
+        p_type = schema[partition_col].dataType
+        return [_from_partition_text(v, p_type) for v in written]
     nk = new_rows.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
     old_versions = target.join(nk, cond_for(target, nk, keys), "left_semi")
     touched = tables.distinct_values(
@@ -263,10 +268,20 @@ def upsert_partitioned(
     kept = part_rows.join(nk, cond_for(part_rows, nk, keys), "left_anti")
     merged = kept.unionByName(winners.select(*schema.fieldNames()))
     staged = tables.stage(spark, merged, scratch, schema)
-    tables.replace_partitions(staged, path, partition_col, cleared=touched, sort_by=sort_by)
+    tables.replace_partitions(staged, path, partition_col, cleared=touched, sort_by=sort_by, small=small)
     return touched
 
 
+def _from_partition_text(text: str, data_type: T.DataType):
+    if text == tables.NULL_PARTITION:
+        return None
+    if isinstance(data_type, T.DateType):
+        return dt.date.fromisoformat(text)
+    if isinstance(data_type, (T.IntegerType, T.LongType)):
+        return int(text)
+    return text
+
+
 def cond_for(left: DataFrame, nk: DataFrame, keys: list[str]) -> Column:
     cond = None
     for k in keys:
@@ -302,7 +317,7 @@ def upsert_silver(
     rows_read = tables.observed_rows(obs)
     touched = upsert_partitioned(
         spark, wh.silver, winners, ["transaction_id"], "event_date", SILVER_SCHEMA,
-        wh.scratch("silver_merge"), order=version_order,
+        wh.scratch("silver_merge"), order=version_order, deduplicated=True,
     )
     return {"rows_read": rows_read, "rows_merged": merged_rows, "touched_dates": touched}
 
@@ -331,11 +346,11 @@ def read_enriched(spark: SparkSession, wh: Warehouse) -> DataFrame:
 def _publish(spark: SparkSession, wh: Warehouse, agg: DataFrame, path: str, dim: str, mode: str, schema) -> int:
     agg = agg.select(*schema.fieldNames())
     if mode == "replace":
-        return tables.replace_partitions(agg, path, "event_date", sort_by=("event_date", dim))
+        return tables.replace_partitions(agg, path, "event_date", sort_by=("event_date", dim), small=True)
     if mode == "upsert":
         return upsert_partitioned(
             spark, path, agg, ["event_date", dim], "event_date", schema, wh.scratch("mart"),
-            sort_by=("event_date", dim),
+            sort_by=("event_date", dim), small=True,
         )
     raise ValueError(f"unknown publish mode {mode!r}")
 
@@ -366,22 +381,21 @@ def publish_margin_mart(spark: SparkSession, wh: Warehouse) -> int:
 def refresh_sales_marts_for_dates(spark: SparkSession, wh: Warehouse, dates: list) -> None:
     """Recompute both sales marts for ``dates`` from silver; dates left without valid sales are emptied.
 
-    The silver read is pruned to the dates' partitions; each mart's rewrite
-    touches only those dates.
+    Only the silver partitions of those dates are listed and read (each exists
+    after the upsert that touched it); each mart's rewrite touches only those
+    dates.
     """
     if not dates:
         return
-    keep = [d for d in dates if d is not None]
-    cond = F.col("event_date").isin(keep) if keep else F.lit(False)
-    if None in dates:
-        cond = cond | F.col("event_date").isNull()
-    valid = marts.valid_sales(read_silver(spark, wh).where(cond))
+    silver = tables.read_partitions(spark, wh.silver, "event_date", dates, SILVER_SCHEMA)
+    valid = marts.valid_sales(silver)
     for agg, path, dim, schema in (
         (marts.sales_by_region(valid), wh.region_mart, "region", REGION_SCHEMA),
         (marts.sales_by_category(valid), wh.category_mart, "category", CATEGORY_SCHEMA),
     ):
         tables.replace_partitions(
-            agg.select(*schema.fieldNames()), path, "event_date", cleared=dates, sort_by=("event_date", dim)
+            agg.select(*schema.fieldNames()), path, "event_date", cleared=dates, sort_by=("event_date", dim),
+            small=True,
         )
 
 

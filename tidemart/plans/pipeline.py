@@ -205,8 +205,8 @@ def replace_date_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     wh = new_warehouse(spark, "replace")
     target, new = mart_before_and_july(spark, data_dir)
-    tables.replace_partitions(target, wh.region_mart, "event_date", sort_by=("event_date", "region"))
-    tables.replace_partitions(new, wh.region_mart, "event_date", sort_by=("event_date", "region"))
+    tables.replace_partitions(target, wh.region_mart, "event_date", sort_by=("event_date", "region"), small=True)
+    tables.replace_partitions(new, wh.region_mart, "event_date", sort_by=("event_date", "region"), small=True)
     return jobs.read_mart(spark, wh.region_mart, jobs.REGION_SCHEMA)
 
 

@@ -117,10 +117,13 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> int:
     """Replace the whole table, data and schema; returns the written row count.
 
-    ``df`` must not read from ``path``; use ``stage`` first when it does.
+    ``df`` must not read from ``path``; use ``stage`` first when it does.  A
+    partitioned write is rebalanced on the partition columns, so adaptive
+    execution keeps small partitions in few files and splits large ones over
+    several tasks instead of funnelling a whole partition through one.
     """
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     out, obs = counted(df, "overwrite")
@@ -144,6 +147,17 @@ def stage_counted(spark: SparkSession, df: DataFrame, path: str, schema: T.Struc
     return staged, observed_rows(obs)
 
 
+def read_partitions(
+    spark: SparkSession, path: str, partition_col: str, values: Iterable, schema: T.StructType
+) -> DataFrame:
+    """Only the listed partitions of a table, listing just their folders; absent ones are skipped."""
+    paths = [partition_dir(path, partition_col, v) for v in values]
+    paths = [p for p in paths if path_exists(spark, p) is not False]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths).select(*schema.fieldNames())
+
+
 def partition_dir(path: str, column: str, value) -> str:
     return f"{path.rstrip('/')}/{column}={_partition_text(value)}"
 
@@ -163,17 +177,39 @@ def replace_partitions(
     cleared: Iterable = (),
     sort_by: Sequence[str] = (),
     data_schema: T.StructType | None = None,
+    small: bool = False,
 ) -> int:
+    return write_partitions(df, path, partition_col, cleared, sort_by, data_schema, small)[0]
+
+
+def write_partitions(
+    df: DataFrame,
+    path: str,
+    partition_col: str,
+    cleared: Iterable = (),
+    sort_by: Sequence[str] = (),
+    data_schema: T.StructType | None = None,
+    small: bool = False,
+) -> tuple[int, set[str]]:
     """Rewrite only the partitions present in ``df``; empty ``df`` changes nothing.
 
-    Each value in ``cleared`` that gets no row from ``df`` is overwritten with an
+    Returns the rows written and the partition values written (as directory
+    text).  Each value in ``cleared`` that gets no row from ``df`` is overwritten with an
     empty file, so a partition whose rows all moved away holds no rows.  The
-    partitions written are observed during the write itself.  Rows are
-    hash-partitioned on the partition column first, giving one file per
-    partition, and sorted within it for clustering.
+    partitions written are observed during the write itself.
+
+    Rows are rebalanced on the partition column (adaptive execution splits a
+    large partition over several tasks and packs small ones together).  With
+    ``small`` (a mart: a few rows per partition value) rows are instead
+    hash-partitioned on the column over the session's cores, giving exactly one
+    file per partition value, written in parallel.  Rows are sorted within
+    each task for clustering.
     """
     spark = df.sparkSession
-    data = df.repartition(partition_col)
+    if small:
+        data = df.repartition(spark.sparkContext.defaultParallelism, partition_col)
+    else:
+        data = df.hint("rebalance", partition_col)
     if sort_by:
         data = data.sortWithinPartitions(*sort_by)
     out, obs = counted(data, "replace", values_of=partition_col)
@@ -188,7 +224,7 @@ def replace_partitions(
     for value in cleared:
         if _partition_text(value) not in written:
             spark.createDataFrame([], schema).write.mode("overwrite").parquet(partition_dir(path, partition_col, value))
-    return observed_rows(obs)
+    return observed_rows(obs), written
 
 
 def distinct_values(df: DataFrame, column: str) -> list:
