@@ -80,3 +80,12 @@ def unknown_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("_is_valid"), 1)).alias("valid_sales"),
         (F.sum(valid_cents) / 100.0).alias("revenue"),
     )
+
+
+def forecast_daily_region_revenue(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
+    """Revenue per region for the 28 days after the last sale date, from a trend and weekday profile."""
+    from tidemart.operators.forecast import forecast
+
+    mart = marts.sales_by_region(marts.valid_sales(derive.silver(spark, data_dir))).where(F.col("event_date").isNotNull())
+    last_day = mart.agg(F.max("event_date")).collect()[0][0]
+    return forecast(mart, last_day, horizon)
