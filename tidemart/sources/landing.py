@@ -90,46 +90,49 @@ def typed_file_lines(raw: DataFrame, keep_coupon: bool = False) -> DataFrame:
     return raw.select(*cols, "file_name", "landed_at")
 
 
+# CSV dialect of the sales files: every field quoted, quotes doubled, NULL written as \N,
+# surrounding spaces kept.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headered sales CSV files of a folder as raw file lines.
+    """Read the headered sales CSV files of a folder as raw file lines.
 
     Every field is read as text so that the same strict typing applies to CSV
-    folders and to landed line tables.  Only ``*.csv`` files are read; the file
-    name and modification time stand for ``file_name`` and ``landed_at``.
-    Whitespace and empty fields are kept as written.
+    folders and to landed line tables.  Only ``*.csv`` files are read (nested
+    folders included); a file's name and modification time stand for
+    ``file_name`` and ``landed_at``.
     """
     raw = (
         spark.read.schema(RAW_LINE_SCHEMA)
-        .option("header", True)
-        .option("pathGlobFilter", "*.csv")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**CSV_OPTIONS)
+        .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
+        .option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", "true")
         .csv(path)
     )
     return raw.select(
-        "*",
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
+        *RAW_LINE_SCHEMA.fieldNames(),
+        F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
 
 
 def write_sales_csv(lines: DataFrame, path: str) -> None:
-    """Write raw file lines as headered CSV files, one folder per source file name.
-
-    Empty text and NULL stay distinguishable, and spaces are kept, so that
-    ``read_sales_csv`` gives the same raw text back.
-    """
+    """Write raw file lines as headered CSV files in the sales dialect (readable by ``read_sales_csv``)."""
     (
-        lines.select(*RAW_LINE_SCHEMA.fieldNames(), "file_name")
-        .repartition("file_name")
-        .write.mode("overwrite")
-        .partitionBy("file_name")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", '""')
-        .option("quoteAll", True)
+        lines.select(*RAW_LINE_SCHEMA.fieldNames())
+        .write.mode("errorifexists")
+        .options(**CSV_OPTIONS)
+        .option("quoteAll", "true")
         .csv(path)
     )
 
