@@ -5,7 +5,7 @@ import os
 import pytest
 
 from oracle import assert_same
-from tidemart.plans import catalog, history, intake, marts, serving, sql
+from tidemart.plans import catalog, history, intake, marts, pipeline, serving, sql
 
 CASES = {
     "parse_sales_csv": (intake.parse_sales_csv, sql.PARSE_SALES_CSV_SQL),
@@ -35,6 +35,12 @@ CASES = {
     "revenue_by_region_between_dates": (serving.revenue_by_region_between_dates, sql.REVENUE_BY_REGION_BETWEEN_DATES_SQL),
     "product_key_uniqueness_check": (catalog.product_key_uniqueness_check, sql.PRODUCT_KEY_UNIQUENESS_CHECK_SQL),
     "upsert_by_key": (history.upsert_by_key, sql.UPSERT_BY_KEY_SQL),
+    "union_csv_and_staged": (intake.union_csv_and_staged, sql.UNION_CSV_AND_STAGED_SQL),
+    "silver_sales_upsert": (pipeline.silver_sales_upsert, sql.SILVER_SALES_UPSERT_SQL),
+    "silver_enrich_products": (pipeline.silver_enrich_products, sql.SILVER_ENRICH_PRODUCTS_SQL),
+    "stage_submitted_records": (pipeline.stage_submitted_records, sql.STAGE_SUBMITTED_RECORDS_SQL),
+    "bronze_products_refresh": (pipeline.bronze_products_refresh, sql.BRONZE_PRODUCTS_REFRESH_SQL),
+    "quarantine_invalid_sales": (pipeline.quarantine_invalid_sales, sql.QUARANTINE_INVALID_SALES_SQL),
 }
 
 

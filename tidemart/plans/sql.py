@@ -406,3 +406,65 @@ UPSERT_BY_KEY_SQL = (
     + "\nSELECT * FROM tgt WHERE NOT EXISTS (SELECT 1 FROM src WHERE src.transaction_id IS NOT DISTINCT FROM tgt.transaction_id)"
     + "\nUNION ALL SELECT * FROM src"
 )
+
+SILVER_SALES_UPSERT_SQL = SILVER_SALES_CTE + r"""
+SELECT transaction_id, event_date, store_id, region, customer_id, product_id, product_name, category, quantity,
+       unit_price, discount_pct, discount_amount, total_amount, payment_method, _is_valid, _source_file,
+       TIMESTAMPTZ '2025-04-01 00:00:00+00' AS _ingested_at, DATE '2025-04-01' AS ingestion_date,
+       TIMESTAMPTZ '2025-04-01 00:00:00+00' AS _updated_at
+FROM silver
+"""
+
+SILVER_ENRICH_PRODUCTS_SQL = SILVER_SALES_CTE + "," + ENRICHED_CTE + r"""
+SELECT transaction_id, event_date, store_id, region, customer_id, product_id, product_name, category, quantity,
+       unit_price, discount_pct, discount_amount, total_amount, payment_method, _is_valid,
+       supplier, cost_price, is_active
+FROM enriched
+"""
+
+UNION_CSV_AND_STAGED_SQL = "WITH " + FILE_LINES_CTE + ",\n" + SUBMISSIONS_CTE + r"""
+SELECT transaction_id, event_date, store_id, region, customer_id, product_id, product_name, category, quantity,
+       unit_price, discount_pct, discount_amount, total_amount, payment_method,
+       'file' AS source, file_name AS source_file, landed_at AS arrival
+FROM file_lines
+UNION ALL
+SELECT transaction_id, event_date, store_id, region, customer_id, product_id, product_name, category, quantity,
+       unit_price, discount_pct, discount_amount, total_amount, payment_method,
+       'staged', NULL, submitted_at
+FROM staged
+"""
+
+STAGE_SUBMITTED_RECORDS_SQL = "WITH " + SUBMISSIONS_CTE + r"""
+SELECT record_id, 'accepted' AS status, transaction_id, submitted_at AS staged_at FROM staged
+"""
+
+BRONZE_PRODUCTS_REFRESH_SQL = r"""
+SELECT product_id, product_name, category, supplier, cost_price, launch_date, is_active,
+       TIMESTAMPTZ '2025-04-01 00:00:00+00' AS _ingested_at
+FROM product_snapshots WHERE snapshot_date = (SELECT max(snapshot_date) FROM product_snapshots)
+"""
+
+QUARANTINE_INVALID_SALES_SQL = "WITH " + FILE_LINES_CTE.replace(
+    "    file_name, landed_at\n  FROM txn_file_rows",
+    "    file_name, landed_at, transaction_id AS raw_id, event_date AS raw_date, customer_id AS raw_customer,\n"
+    "    quantity AS raw_quantity, unit_price AS raw_price, discount_pct AS raw_pct,\n"
+    "    discount_amount AS raw_discount, total_amount AS raw_total\n  FROM txn_file_rows",
+) + r"""
+, r AS (
+  SELECT raw_id AS transaction_id, file_name, landed_at, raw_date AS event_date, raw_customer AS customer_id,
+         raw_quantity AS quantity, raw_total AS total_amount,
+         list_filter([
+           CASE WHEN coalesce(raw_date, '') <> '' AND NOT (regexp_full_match(raw_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  AND TRY_CAST(raw_date AS DATE) IS NOT NULL) THEN 'event_date' END,
+           CASE WHEN customer_id IS NULL OR trim(customer_id, ' ') = '' THEN 'customer_id' END,
+           CASE WHEN coalesce(raw_quantity, '') <> '' AND quantity IS NULL THEN 'quantity' END,
+           CASE WHEN coalesce(raw_price, '') <> '' AND unit_price IS NULL THEN 'unit_price' END,
+           CASE WHEN coalesce(raw_pct, '') <> '' AND discount_pct IS NULL THEN 'discount_pct' END,
+           CASE WHEN coalesce(raw_discount, '') <> '' AND discount_amount IS NULL THEN 'discount_amount' END,
+           CASE WHEN (coalesce(raw_total, '') <> '' AND total_amount IS NULL)
+                  OR total_amount IS NULL OR isnan(total_amount) OR isinf(total_amount) OR total_amount <= 0
+                THEN 'total_amount' END
+         ], lambda x: x IS NOT NULL) AS reasons
+  FROM file_lines)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
