@@ -41,6 +41,13 @@ CASES = {
     "stage_submitted_records": (pipeline.stage_submitted_records, sql.STAGE_SUBMITTED_RECORDS_SQL),
     "bronze_products_refresh": (pipeline.bronze_products_refresh, sql.BRONZE_PRODUCTS_REFRESH_SQL),
     "quarantine_invalid_sales": (pipeline.quarantine_invalid_sales, sql.QUARANTINE_INVALID_SALES_SQL),
+    "gold_sales_marts_replace": (pipeline.gold_sales_marts_replace, sql.GOLD_SALES_MARTS_REPLACE_SQL),
+    "gold_sales_marts_upsert": (pipeline.gold_sales_marts_upsert, sql.GOLD_SALES_MARTS_UPSERT_SQL),
+    "stale_mart_groups": (history.stale_mart_groups, sql.STALE_MART_GROUPS_SQL),
+    "replace_date_partitions": (pipeline.replace_date_partitions, sql.REPLACE_DATE_PARTITIONS_SQL),
+    "upsert_mart_composite_key": (history.upsert_mart_composite_key, sql.UPSERT_MART_COMPOSITE_KEY_SQL),
+    "backfill_mart_dates": (pipeline.backfill_mart_dates, sql.BACKFILL_MART_DATES_SQL),
+    "change_feed_between_states": (history.change_feed_between_states, sql.CHANGE_FEED_BETWEEN_STATES_SQL),
 }
 
 

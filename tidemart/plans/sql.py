@@ -6,6 +6,8 @@ Spark code (window functions instead of struct maxima, JSON functions instead
 of VARIANT) and serve as oracles in the tests.
 """
 
+import re as _re
+
 # Typed file lines: the fixed source schema applied to the raw text.
 FILE_LINES_CTE = r"""
 file_lines AS (
@@ -468,3 +470,108 @@ QUARANTINE_INVALID_SALES_SQL = "WITH " + FILE_LINES_CTE.replace(
   FROM file_lines)
 SELECT * FROM r WHERE len(reasons) > 0
 """
+
+
+_CTE_NAMES = ("file_lines", "subs", "sub_fields", "sub_typed", "staged", "versions", "ranked", "silver")
+
+
+def _silver_ctes(suffix: str, before: str | None = None) -> str:
+    """The silver CTE chain with every CTE name suffixed, optionally over data arrived before ``before``."""
+    text = FILE_LINES_CTE + ",\n" + SUBMISSIONS_CTE + ",\n" + SILVER_CTE
+    if before is not None:
+        text = text.replace("FROM txn_file_rows", f"FROM txn_file_rows WHERE landed_at < TIMESTAMPTZ '{before}'")
+        text = text.replace("FROM txn_submissions", f"FROM txn_submissions WHERE submitted_at < TIMESTAMPTZ '{before}'")
+    for name in _CTE_NAMES:
+        text = _re.sub(rf"\b{name} AS \(", f"{name}_{suffix} AS (", text)
+        text = _re.sub(rf"FROM {name}\b", f"FROM {name}_{suffix}", text)
+    return text
+
+
+def _mart_cte(kind: str, suffix: str) -> str:
+    cte = {"region": REGION_MART_CTE, "category": CATEGORY_MART_CTE}[kind]
+    return cte.replace(f"{kind}_mart AS (", f"{kind}_mart_{suffix} AS (").replace("FROM silver ", f"FROM silver_{suffix} ")
+
+
+_MID_YEAR = "2024-07-01 00:00:00+00"
+_Q4 = "2024-10-01 00:00:00+00"
+_TWO_STATES = "WITH " + _silver_ctes("all") + ",\n" + _silver_ctes("mid", _MID_YEAR)
+
+GOLD_SALES_MARTS_REPLACE_SQL = _TWO_STATES + "," + _mart_cte("region", "all") + "," + _mart_cte("region", "mid") + r"""
+SELECT * FROM region_mart_all
+UNION ALL
+SELECT * FROM region_mart_mid m
+WHERE NOT EXISTS (SELECT 1 FROM region_mart_all a WHERE a.event_date IS NOT DISTINCT FROM m.event_date)
+"""
+
+GOLD_SALES_MARTS_UPSERT_SQL = _TWO_STATES + "," + _mart_cte("region", "all") + "," + _mart_cte("region", "mid") + r"""
+SELECT * FROM region_mart_all
+UNION ALL
+SELECT * FROM region_mart_mid m
+WHERE NOT EXISTS (SELECT 1 FROM region_mart_all a
+                  WHERE a.event_date IS NOT DISTINCT FROM m.event_date AND a.region IS NOT DISTINCT FROM m.region)
+"""
+
+STALE_MART_GROUPS_SQL = _TWO_STATES + "," + _mart_cte("region", "all") + "," + _mart_cte("region", "mid") + r"""
+SELECT m.event_date, m.region, true AS in_mart, false AS in_truth, m.total_revenue AS mart_revenue,
+       CAST(NULL AS DOUBLE) AS true_revenue
+FROM region_mart_mid m
+WHERE NOT EXISTS (SELECT 1 FROM region_mart_all a
+                  WHERE a.event_date IS NOT DISTINCT FROM m.event_date AND a.region IS NOT DISTINCT FROM m.region)
+"""
+
+REPLACE_DATE_PARTITIONS_SQL = _TWO_STATES + "," + _mart_cte("region", "all") + "," + _mart_cte("region", "mid") + r"""
+, new_rows AS (SELECT * FROM region_mart_all WHERE event_date BETWEEN DATE '2024-07-01' AND DATE '2024-07-31')
+SELECT * FROM new_rows
+UNION ALL
+SELECT * FROM region_mart_mid t
+WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE n.event_date IS NOT DISTINCT FROM t.event_date)
+"""
+
+UPSERT_MART_COMPOSITE_KEY_SQL = _TWO_STATES + "," + _mart_cte("region", "all") + "," + _mart_cte("region", "mid") + r"""
+, new_rows AS (SELECT * FROM region_mart_all WHERE event_date BETWEEN DATE '2024-07-01' AND DATE '2024-07-31')
+SELECT * FROM new_rows
+UNION ALL
+SELECT * FROM region_mart_mid t
+WHERE NOT EXISTS (SELECT 1 FROM new_rows n
+                  WHERE n.event_date IS NOT DISTINCT FROM t.event_date AND n.region IS NOT DISTINCT FROM t.region)
+"""
+
+BACKFILL_MART_DATES_SQL = _TWO_STATES + "," + _mart_cte("region", "all") + "," + _mart_cte("region", "mid") + r"""
+SELECT * FROM region_mart_all WHERE event_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'
+UNION ALL
+SELECT * FROM region_mart_mid
+WHERE event_date IS NULL OR event_date NOT BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'
+"""
+
+_BUSINESS = ("transaction_id, event_date, store_id, region, customer_id, product_id, product_name, category, "
+             "quantity, unit_price, discount_pct, discount_amount, total_amount, payment_method, _is_valid")
+
+_COLS = [c.strip() for c in _BUSINESS.split(",")]
+_DIFFERS = " OR ".join(f"b.{c} IS DISTINCT FROM a.{c}" for c in _COLS[1:])
+_BOTH = "FROM silver_mid b JOIN silver_q4 a ON b.transaction_id IS NOT DISTINCT FROM a.transaction_id"
+
+CHANGE_FEED_BETWEEN_STATES_SQL = (
+    "WITH " + _silver_ctes("mid", _MID_YEAR) + ",\n" + _silver_ctes("q4", _Q4)
+    + "\nSELECT " + _BUSINESS + ", 'insert' AS change_type FROM silver_q4 a"
+    + " WHERE NOT EXISTS (SELECT 1 FROM silver_mid b WHERE b.transaction_id IS NOT DISTINCT FROM a.transaction_id)"
+    + "\nUNION ALL SELECT " + _BUSINESS + ", 'delete' FROM silver_mid b"
+    + " WHERE NOT EXISTS (SELECT 1 FROM silver_q4 a WHERE b.transaction_id IS NOT DISTINCT FROM a.transaction_id)"
+    + "\nUNION ALL SELECT " + ", ".join(f"b.{c}" for c in _COLS) + ", 'update_preimage' " + _BOTH
+    + " WHERE " + _DIFFERS
+    + "\nUNION ALL SELECT " + ", ".join(f"a.{c}" for c in _COLS) + ", 'update_postimage' " + _BOTH
+    + " WHERE " + _DIFFERS + "\n"
+)
+
+INCREMENTAL_LOAD_RUN_SQL = DAILY_SALES_BY_REGION_SQL
+STREAM_DAILY_REGION_TOTALS_SQL = DAILY_SALES_BY_REGION_SQL
+RESUME_INTERRUPTED_RUN_SQL = SILVER_SALES_CTE + "\nSELECT " + _BUSINESS + " FROM silver"
+STREAM_SILVER_UPSERT_SQL = RESUME_INTERRUPTED_RUN_SQL
+SILVER_UPSERT_DATE_PARTITIONED_SQL = SILVER_SALES_CTE + "\nSELECT " + _BUSINESS + ", event_date AS partition_date FROM silver"
+STREAM_SUBMITTED_RECORDS_SQL = STAGE_SUBMITTED_RECORDS_SQL
+STREAM_BRONZE_INGEST_SQL = "WITH " + FILE_LINES_CTE.replace(
+    "    file_name, landed_at\n", "    file_name, landed_at, CASE WHEN coupon_code <> '' THEN coupon_code END AS coupon_code\n"
+) + r"""
+SELECT transaction_id, event_date, store_id, region, customer_id, product_id, product_name, category, quantity,
+       unit_price, discount_pct, discount_amount, total_amount, payment_method, coupon_code, file_name AS _source_file
+FROM file_lines
+"""
