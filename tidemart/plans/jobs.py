@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tidemart.functions.parsing import SOURCE_FIELDS
 from tidemart.functions.time import utc_date, utc_timestamp
 from tidemart.operators import marts
+from tidemart.operators.dedup import latest_per_key
 from tidemart.operators.bronze import BRONZE_COLUMNS, file_rows_to_bronze, staged_to_bronze, union_sources
 
 from tidemart.operators.silver import SILVER_STORED, latest_versions, to_silver_shape, version_order
@@ -241,7 +242,7 @@ def upsert_partitioned(
     if target is None:
         target = tables.read_or_none(spark, path, schema)
     if order is not None and not deduplicated:
-        new_rows = latest_per_key_ordered(new_rows, keys, order)
+        new_rows = latest_per_key(new_rows, keys, order())
     if target is None:
         _, written = tables.write_partitions(
             new_rows.select(*schema.fieldNames()), path, partition_col, sort_by=sort_by, small=small
@@ -249,7 +250,7 @@ def upsert_partitioned(
         p_type = schema[partition_col].dataType
         return [_from_partition_text(v, p_type) for v in written]
     nk = new_rows.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-    old_versions = target.join(nk, cond_for(target, nk, keys), "left_semi")
+    old_versions = target.join(nk, _key_match(target, nk, keys), "left_semi")
     touched = tables.distinct_values(
         new_rows.select(partition_col).unionByName(old_versions.select(partition_col)), partition_col
     )
@@ -259,13 +260,13 @@ def upsert_partitioned(
     part_rows = target.where(in_touched)
     if order is not None:
         # every stored version of a touched key lies in a touched partition
-        candidates = part_rows.join(nk, cond_for(part_rows, nk, keys), "left_semi").unionByName(
+        candidates = part_rows.join(nk, _key_match(part_rows, nk, keys), "left_semi").unionByName(
             new_rows.select(*schema.fieldNames())
         )
-        winners = latest_per_key_ordered(candidates, keys, order)
+        winners = latest_per_key(candidates, keys, order())
     else:
         winners = new_rows.select(*schema.fieldNames())
-    kept = part_rows.join(nk, cond_for(part_rows, nk, keys), "left_anti")
+    kept = part_rows.join(nk, _key_match(part_rows, nk, keys), "left_anti")
     merged = kept.unionByName(winners.select(*schema.fieldNames()))
     staged = tables.stage(spark, merged, scratch, schema)
     tables.replace_partitions(staged, path, partition_col, cleared=touched, sort_by=sort_by, small=small)
@@ -282,7 +283,8 @@ def _from_partition_text(text: str, data_type: T.DataType):
     return text
 
 
-def cond_for(left: DataFrame, nk: DataFrame, keys: list[str]) -> Column:
+def _key_match(left: DataFrame, nk: DataFrame, keys: list[str]) -> Column:
+    """NULL-safe equality of ``left``'s keys with the ``_k_``-prefixed keys of ``nk``."""
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(nk[f"_k_{k}"])
@@ -290,12 +292,6 @@ def cond_for(left: DataFrame, nk: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
-def latest_per_key_ordered(df: DataFrame, keys: list[str], order) -> DataFrame:
-    from tidemart.operators.dedup import latest_per_key
-
-    return latest_per_key(df, keys, order())
-
-
 def upsert_silver(
     spark: SparkSession, wh: Warehouse, run_at: dt.datetime, ingested_at: dt.datetime | None = None
 ) -> dict:
