@@ -575,3 +575,34 @@ SELECT transaction_id, event_date, store_id, region, customer_id, product_id, pr
        unit_price, discount_pct, discount_amount, total_amount, payment_method, coupon_code, file_name AS _source_file
 FROM file_lines
 """
+
+STREAM_LATE_CUTOFF_TOTALS_SQL = r"""
+WITH base AS (
+  SELECT *, CASE WHEN regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(event_date AS DATE) END AS day
+  FROM txn_file_rows
+), dated AS (
+  SELECT *, landed_at < timezone('UTC', CAST(day + 8 AS TIMESTAMP)) AS on_time FROM base WHERE day IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY CASE WHEN transaction_id <> '' THEN transaction_id END
+    ORDER BY landed_at DESC, """ + _RAW_ORDER + r""") AS rn
+  FROM dated WHERE on_time
+), kept AS (
+  SELECT day, CASE WHEN region <> '' THEN region END AS region,
+         CASE WHEN customer_id <> '' THEN customer_id END AS customer_id,
+         CASE WHEN total_amount = 'NaN' THEN 'NaN'::DOUBLE
+              WHEN regexp_full_match(total_amount, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(total_amount AS DOUBLE) END AS amount
+  FROM ranked WHERE rn = 1
+), totals AS (
+  SELECT day, region, sum(TRY_CAST(round(amount * 100) AS BIGINT)) / 100.0 AS total_revenue, count(*) AS total_transactions
+  FROM kept
+  WHERE NOT (customer_id IS NULL OR trim(customer_id, ' ') = '' OR amount IS NULL OR isnan(amount) OR isinf(amount) OR amount <= 0)
+  GROUP BY day, region
+), groups AS (
+  SELECT day, CASE WHEN region <> '' THEN region END AS region, count(*) FILTER (WHERE NOT on_time) AS late_lines
+  FROM dated GROUP BY ALL
+)
+SELECT g.day AS event_date, g.region, t.total_revenue, CAST(coalesce(t.total_transactions, 0) AS BIGINT) AS total_transactions,
+       CAST(g.late_lines AS BIGINT) AS late_lines
+FROM groups g LEFT JOIN totals t ON g.day = t.day AND g.region IS NOT DISTINCT FROM t.region
+"""
