@@ -48,6 +48,8 @@ CASES = {
     "upsert_mart_composite_key": (history.upsert_mart_composite_key, sql.UPSERT_MART_COMPOSITE_KEY_SQL),
     "backfill_mart_dates": (pipeline.backfill_mart_dates, sql.BACKFILL_MART_DATES_SQL),
     "change_feed_between_states": (history.change_feed_between_states, sql.CHANGE_FEED_BETWEEN_STATES_SQL),
+    "daily_sales_by_store": (marts.daily_sales_by_store, sql.DAILY_SALES_BY_STORE_SQL),
+    "payment_mix_by_region": (marts.payment_mix_by_region, sql.PAYMENT_MIX_BY_REGION_SQL),
 }
 
 

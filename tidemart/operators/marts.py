@@ -8,7 +8,7 @@ depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.money import sum_money
@@ -69,6 +69,36 @@ def sales_by_category(valid: DataFrame) -> DataFrame:
     return valid.groupBy("event_date", "category").agg(*_sales_totals("category", "unit_price", "avg_unit_price"))
 
 
+def sales_by_store(valid: DataFrame) -> DataFrame:
+    """Per (event_date, store_id): revenue, transactions and units.
+
+    Stores are heavily skewed; the partial aggregate combines a hot store's
+    rows on the map side, so its share never reaches one task as raw rows.
+    """
+    return valid.groupBy("event_date", "store_id").agg(
+        sum_money("total_amount").alias("total_revenue"),
+        F.count(F.lit(1)).cast("int").alias("total_transactions"),
+        F.sum("quantity").cast("int").alias("total_units"),
+    )
+
+
+def payment_mix(valid: DataFrame) -> DataFrame:
+    """Per (region, payment_method): transactions, revenue and the share of the region's revenue."""
+    per = valid.groupBy("region", "payment_method").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum(F.round(F.col("total_amount") * 100).try_cast("bigint")).alias("_cents"),
+    )
+    # one row per (region, method) after the aggregate, so the window holds a few rows per region
+    joined = per.withColumn("_region_cents", F.sum("_cents").over(Window.partitionBy("region")))
+    return joined.select(
+        "region",
+        "payment_method",
+        "transactions",
+        (F.col("_cents") / 100.0).alias("revenue"),
+        F.try_divide(F.col("_cents").cast("double"), F.col("_region_cents").cast("double")).alias("revenue_share"),
+    )
+
+
 def margin_by_category(valid_active: DataFrame) -> DataFrame:
     """Per (event_date, sale category): revenue, cost, gross margin and margin percent.
 

@@ -89,3 +89,13 @@ def forecast_daily_region_revenue(spark: SparkSession, data_dir: str, horizon: i
     mart = marts.sales_by_region(marts.valid_sales(derive.silver(spark, data_dir))).where(F.col("event_date").isNotNull())
     last_day = mart.agg(F.max("event_date")).collect()[0][0]
     return forecast(mart, last_day, horizon)
+
+
+def daily_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue, transactions and units per store over valid silver sales."""
+    return marts.sales_by_store(marts.valid_sales(derive.silver(spark, data_dir)))
+
+
+def payment_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, revenue and revenue share per payment method within each region, valid sales."""
+    return marts.payment_mix(marts.valid_sales(derive.silver(spark, data_dir)))

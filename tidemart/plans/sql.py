@@ -606,3 +606,18 @@ SELECT g.day AS event_date, g.region, t.total_revenue, CAST(coalesce(t.total_tra
        CAST(g.late_lines AS BIGINT) AS late_lines
 FROM groups g LEFT JOIN totals t ON g.day = t.day AND g.region IS NOT DISTINCT FROM t.region
 """
+
+DAILY_SALES_BY_STORE_SQL = SILVER_SALES_CTE + r"""
+SELECT event_date, store_id, sum(TRY_CAST(round(total_amount * 100) AS BIGINT)) / 100.0 AS total_revenue,
+       CAST(count(*) AS INTEGER) AS total_transactions, CAST(sum(quantity) AS INTEGER) AS total_units
+FROM silver WHERE _is_valid GROUP BY event_date, store_id
+"""
+
+PAYMENT_MIX_BY_REGION_SQL = SILVER_SALES_CTE + r"""
+, per AS (SELECT region, payment_method, count(*) AS transactions,
+                 sum(TRY_CAST(round(total_amount * 100) AS BIGINT)) AS c
+          FROM silver WHERE _is_valid GROUP BY region, payment_method)
+SELECT region, payment_method, transactions, c / 100.0 AS revenue,
+       CAST(c AS DOUBLE) / sum(c) OVER (PARTITION BY region) AS revenue_share
+FROM per
+"""
