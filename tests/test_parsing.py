@@ -31,6 +31,7 @@ def test_iso_date_text(spark):
 
 def test_validity_examples(spark):
     # customers 'C001', '', NULL with a good amount; amounts 100, -50, 0 with a good customer
+    # made-up customers and amounts
     rows = [("C001", 100.0), ("", 100.0), (None, 100.0), ("C001", -50.0), ("C001", 0.0),
             ("\t", 10.0), ("   ", 10.0), ("C002", float("nan")), ("C003", None), ("C004", float("inf"))]
     df = spark.createDataFrame(rows, "customer_id string, total_amount double")

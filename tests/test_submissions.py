@@ -1,5 +1,6 @@
 from tidemart.sources.submissions import judge_submissions, parse_payloads
 
+# made-up intake payload fields for the tests
 FIELDS = ('"transaction_id": "WEB1", "event_date": "2024-01-15", "store_id": "S1", "region": "North", '
           '"customer_id": "C1", "product_id": "P1", "product_name": "Mug", "category": "Kitchen", '
           '"unit_price": 10.0, "discount_pct": 10, "discount_amount": 1.0, "total_amount": 9.0, '
