@@ -49,6 +49,10 @@ CASES = {
     "backfill_mart_dates": (pipeline.backfill_mart_dates, sql.BACKFILL_MART_DATES_SQL),
     "change_feed_between_states": (history.change_feed_between_states, sql.CHANGE_FEED_BETWEEN_STATES_SQL),
     "daily_sales_by_store": (marts.daily_sales_by_store, sql.DAILY_SALES_BY_STORE_SQL),
+    "scd2_product_history": (catalog.scd2_product_history, sql.SCD2_PRODUCT_HISTORY_SQL),
+    "product_changes_between_snapshots": (catalog.product_changes_between_snapshots, sql.PRODUCT_CHANGES_BETWEEN_SNAPSHOTS_SQL),
+    "point_in_time_margin_by_category": (marts.point_in_time_margin_by_category, sql.POINT_IN_TIME_MARGIN_BY_CATEGORY_SQL),
+    "upsert_listed_columns": (history.upsert_listed_columns, sql.UPSERT_LISTED_COLUMNS_SQL),
     "payment_mix_by_region": (marts.payment_mix_by_region, sql.PAYMENT_MIX_BY_REGION_SQL),
 }
 

@@ -621,3 +621,97 @@ SELECT region, payment_method, transactions, c / 100.0 AS revenue,
        CAST(c AS DOUBLE) / sum(c) OVER (PARTITION BY region) AS revenue_share
 FROM per
 """
+
+# Product versions: one row per product and snapshot, runs of equal consecutive snapshots.
+PRODUCT_HISTORY_CTE = r"""
+one_per_snapshot AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY product_id, snapshot_date
+      ORDER BY supplier DESC NULLS LAST, cost_price DESC NULLS LAST, product_name DESC NULLS LAST,
+               category DESC NULLS LAST, launch_date DESC NULLS LAST, is_active DESC NULLS LAST) AS rn
+    FROM product_snapshots)
+  WHERE rn = 1
+), snapshot_seq AS (
+  SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS idx,
+         lead(snapshot_date) OVER (ORDER BY snapshot_date) AS nxt
+  FROM (SELECT DISTINCT snapshot_date FROM product_snapshots)
+), flagged AS (
+  SELECT o.*, s.idx,
+         CASE WHEN lag(s.idx) OVER w IS NULL OR lag(s.idx) OVER w <> s.idx - 1
+                OR lag(o.product_name) OVER w IS DISTINCT FROM o.product_name
+                OR lag(o.category) OVER w IS DISTINCT FROM o.category
+                OR lag(o.supplier) OVER w IS DISTINCT FROM o.supplier
+                OR lag(o.cost_price) OVER w IS DISTINCT FROM o.cost_price
+                OR lag(o.is_active) OVER w IS DISTINCT FROM o.is_active THEN 1 ELSE 0 END AS st
+  FROM one_per_snapshot o JOIN snapshot_seq s ON o.snapshot_date = s.snapshot_date
+  WINDOW w AS (PARTITION BY o.product_id ORDER BY s.idx)
+), runs AS (
+  SELECT *, sum(st) OVER (PARTITION BY product_id ORDER BY idx ROWS UNBOUNDED PRECEDING) AS run FROM flagged
+), versions_p AS (
+  SELECT product_id, min(snapshot_date) AS valid_from, max(product_name) AS product_name, max(category) AS category,
+         max(supplier) AS supplier, max(cost_price) AS cost_price, bool_or(is_active) AS is_active, max(idx) AS last_idx
+  FROM runs GROUP BY product_id, run
+), product_history AS (
+  SELECT v.product_id, v.valid_from, v.product_name, v.category, v.supplier, v.cost_price, v.is_active,
+         s.nxt AS valid_to, s.nxt IS NULL AS is_current
+  FROM versions_p v JOIN snapshot_seq s ON s.idx = v.last_idx
+)"""
+
+SCD2_PRODUCT_HISTORY_SQL = "WITH " + PRODUCT_HISTORY_CTE + "\nSELECT * FROM product_history"
+
+PRODUCT_CHANGES_BETWEEN_SNAPSHOTS_SQL = "WITH " + PRODUCT_HISTORY_CTE + r"""
+, b AS (SELECT * FROM one_per_snapshot WHERE snapshot_date = DATE '2024-04-01')
+, a AS (SELECT * FROM one_per_snapshot WHERE snapshot_date = DATE '2024-07-01')
+, diff AS (
+  SELECT b.*, a.product_name AS a_name, a.category AS a_category, a.supplier AS a_supplier,
+         a.cost_price AS a_cost, a.is_active AS a_active
+  FROM b JOIN a ON a.product_id = b.product_id
+  WHERE b.product_name IS DISTINCT FROM a.product_name OR b.category IS DISTINCT FROM a.category
+     OR b.supplier IS DISTINCT FROM a.supplier OR b.cost_price IS DISTINCT FROM a.cost_price
+     OR b.is_active IS DISTINCT FROM a.is_active)
+SELECT product_id, 'insert' AS change_type, product_name, category, supplier, cost_price, is_active
+FROM a WHERE product_id NOT IN (SELECT product_id FROM b)
+UNION ALL
+SELECT product_id, 'delete', product_name, category, supplier, cost_price, is_active
+FROM b WHERE product_id NOT IN (SELECT product_id FROM a)
+UNION ALL
+SELECT product_id, 'update_preimage', product_name, category, supplier, cost_price, is_active FROM diff
+UNION ALL
+SELECT product_id, 'update_postimage', a_name, a_category, a_supplier, a_cost, a_active FROM diff
+"""
+
+POINT_IN_TIME_MARGIN_BY_CATEGORY_SQL = SILVER_SALES_CTE + ",\n" + PRODUCT_HISTORY_CTE + r"""
+, joined AS (
+  SELECT s.event_date, s.category, s.total_amount, s.quantity, h.cost_price
+  FROM silver s JOIN product_history h
+    ON s.product_id = h.product_id AND h.valid_from <= s.event_date
+   AND (h.valid_to IS NULL OR s.event_date < h.valid_to)
+  WHERE s._is_valid AND s.event_date IS NOT NULL AND h.is_active)
+SELECT event_date, category, total_revenue, total_cost, total_revenue - total_cost AS gross_margin,
+       CASE WHEN total_revenue <> 0 THEN (total_revenue - total_cost) / total_revenue * 100 END AS margin_pct
+FROM (SELECT event_date, category, sum(TRY_CAST(round(total_amount * 100) AS BIGINT)) / 100.0 AS total_revenue,
+             sum(cost_price * quantity) AS total_cost
+      FROM joined GROUP BY event_date, category)
+"""
+
+UPSERT_LISTED_COLUMNS_SQL = UPSERT_BY_KEY_SQL.split("\nSELECT * FROM tgt WHERE NOT EXISTS")[0] + r"""
+SELECT coalesce(t.transaction_id, s.transaction_id) AS transaction_id,
+       CASE WHEN t.k THEN t.event_date ELSE s.event_date END AS event_date,
+       CASE WHEN t.k THEN t.store_id ELSE s.store_id END AS store_id,
+       CASE WHEN t.k THEN t.region ELSE s.region END AS region,
+       CASE WHEN t.k THEN t.customer_id ELSE s.customer_id END AS customer_id,
+       CASE WHEN t.k THEN t.product_id ELSE s.product_id END AS product_id,
+       CASE WHEN t.k THEN t.product_name ELSE s.product_name END AS product_name,
+       CASE WHEN t.k THEN t.category ELSE s.category END AS category,
+       CASE WHEN s.k THEN s.quantity ELSE t.quantity END AS quantity,
+       CASE WHEN t.k THEN t.unit_price ELSE s.unit_price END AS unit_price,
+       CASE WHEN t.k THEN t.discount_pct ELSE s.discount_pct END AS discount_pct,
+       CASE WHEN s.k THEN s.discount_amount ELSE t.discount_amount END AS discount_amount,
+       CASE WHEN s.k THEN s.total_amount ELSE t.total_amount END AS total_amount,
+       CASE WHEN t.k THEN t.payment_method ELSE s.payment_method END AS payment_method,
+       CASE WHEN t.k THEN t.file_name ELSE s.file_name END AS file_name,
+       CASE WHEN t.k THEN t.landed_at ELSE s.landed_at END AS landed_at
+FROM (SELECT *, true AS k FROM tgt) t
+FULL OUTER JOIN (SELECT *, true AS k FROM src) s ON t.transaction_id IS NOT DISTINCT FROM s.transaction_id
+"""
