@@ -53,6 +53,7 @@ CASES = {
     "product_changes_between_snapshots": (catalog.product_changes_between_snapshots, sql.PRODUCT_CHANGES_BETWEEN_SNAPSHOTS_SQL),
     "point_in_time_margin_by_category": (marts.point_in_time_margin_by_category, sql.POINT_IN_TIME_MARGIN_BY_CATEGORY_SQL),
     "upsert_listed_columns": (history.upsert_listed_columns, sql.UPSERT_LISTED_COLUMNS_SQL),
+    "staged_file_conflicts": (intake.staged_file_conflicts, sql.STAGED_FILE_CONFLICTS_SQL),
     "payment_mix_by_region": (marts.payment_mix_by_region, sql.PAYMENT_MIX_BY_REGION_SQL),
 }
 

@@ -715,3 +715,28 @@ SELECT coalesce(t.transaction_id, s.transaction_id) AS transaction_id,
 FROM (SELECT *, true AS k FROM tgt) t
 FULL OUTER JOIN (SELECT *, true AS k FROM src) s ON t.transaction_id IS NOT DISTINCT FROM s.transaction_id
 """
+
+_SOURCE = ("transaction_id", "event_date", "store_id", "region", "customer_id", "product_id", "product_name",
+           "category", "quantity", "unit_price", "discount_pct", "discount_amount", "total_amount", "payment_method")
+
+STAGED_FILE_CONFLICTS_SQL = (
+    "WITH " + SUBMISSIONS_CTE + ",\n" + FILE_LINES_CTE
+    + ",\nlatest_raw AS (SELECT * FROM (SELECT *, row_number() OVER ("
+    "PARTITION BY CASE WHEN transaction_id <> '' THEN transaction_id END "
+    "ORDER BY landed_at DESC, " + _RAW_ORDER + ") AS rn FROM txn_file_rows) WHERE rn = 1),\n"
+    + FILE_LINES_CTE.replace("file_lines AS", "latest_lines AS").replace("FROM txn_file_rows", "FROM latest_raw")
+    + r"""
+, ls AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY submitted_at DESC, record_id DESC) AS rn
+                        FROM staged WHERE transaction_id IS NOT NULL) WHERE rn = 1)
+, sa AS (SELECT transaction_id, count(*) AS submissions, max(submitted_at) AS last_submitted
+         FROM staged WHERE transaction_id IS NOT NULL GROUP BY transaction_id)
+, fa AS (SELECT transaction_id, count(*) AS file_lines, max(landed_at) AS last_landed
+         FROM file_lines WHERE transaction_id IS NOT NULL GROUP BY transaction_id)
+SELECT sa.transaction_id, sa.submissions, fa.file_lines, sa.last_submitted, fa.last_landed,
+       CASE WHEN sa.last_submitted >= fa.last_landed THEN 'staged' ELSE 'file' END AS winner,
+       (""" + " OR ".join(f"ls.{c} IS DISTINCT FROM l.{c}" for c in _SOURCE) + r""") AS values_differ
+FROM sa JOIN fa ON sa.transaction_id = fa.transaction_id
+JOIN ls ON ls.transaction_id = sa.transaction_id
+JOIN latest_lines l ON l.transaction_id = sa.transaction_id
+"""
+)
