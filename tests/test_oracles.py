@@ -54,6 +54,12 @@ CASES = {
     "point_in_time_margin_by_category": (marts.point_in_time_margin_by_category, sql.POINT_IN_TIME_MARGIN_BY_CATEGORY_SQL),
     "upsert_listed_columns": (history.upsert_listed_columns, sql.UPSERT_LISTED_COLUMNS_SQL),
     "staged_file_conflicts": (intake.staged_file_conflicts, sql.STAGED_FILE_CONFLICTS_SQL),
+    "affected_event_dates": (history.affected_event_dates, sql.AFFECTED_EVENT_DATES_SQL),
+    "bronze_sales_ingest": (pipeline.bronze_sales_ingest, sql.BRONZE_SALES_INGEST_SQL),
+    "append_with_new_column": (pipeline.append_with_new_column, sql.APPEND_WITH_NEW_COLUMN_SQL),
+    "gold_margin_mart": (pipeline.gold_margin_mart, sql.GOLD_MARGIN_MART_SQL),
+    "full_refresh_run": (pipeline.full_refresh_run, sql.FULL_REFRESH_RUN_SQL),
+    "mart_health_check": (pipeline.mart_health_check, sql.MART_HEALTH_CHECK_SQL),
     "payment_mix_by_region": (marts.payment_mix_by_region, sql.PAYMENT_MIX_BY_REGION_SQL),
 }
 

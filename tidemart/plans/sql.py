@@ -475,12 +475,19 @@ SELECT * FROM r WHERE len(reasons) > 0
 _CTE_NAMES = ("file_lines", "subs", "sub_fields", "sub_typed", "staged", "versions", "ranked", "silver")
 
 
-def _silver_ctes(suffix: str, before: str | None = None) -> str:
-    """The silver CTE chain with every CTE name suffixed, optionally over data arrived before ``before``."""
+def _silver_ctes(suffix: str, before: str | None = None, since: str | None = None) -> str:
+    """The silver CTE chain with every CTE name suffixed, over data arrived in [since, before)."""
     text = FILE_LINES_CTE + ",\n" + SUBMISSIONS_CTE + ",\n" + SILVER_CTE
+    files, subs = [], []
     if before is not None:
-        text = text.replace("FROM txn_file_rows", f"FROM txn_file_rows WHERE landed_at < TIMESTAMPTZ '{before}'")
-        text = text.replace("FROM txn_submissions", f"FROM txn_submissions WHERE submitted_at < TIMESTAMPTZ '{before}'")
+        files.append(f"landed_at < TIMESTAMPTZ '{before}'")
+        subs.append(f"submitted_at < TIMESTAMPTZ '{before}'")
+    if since is not None:
+        files.append(f"landed_at >= TIMESTAMPTZ '{since}'")
+        subs.append(f"submitted_at >= TIMESTAMPTZ '{since}'")
+    if files:
+        text = text.replace("FROM txn_file_rows", "FROM txn_file_rows WHERE " + " AND ".join(files))
+        text = text.replace("FROM txn_submissions", "FROM txn_submissions WHERE " + " AND ".join(subs))
     for name in _CTE_NAMES:
         text = _re.sub(rf"\b{name} AS \(", f"{name}_{suffix} AS (", text)
         text = _re.sub(rf"FROM {name}\b", f"FROM {name}_{suffix}", text)
@@ -740,3 +747,67 @@ JOIN ls ON ls.transaction_id = sa.transaction_id
 JOIN latest_lines l ON l.transaction_id = sa.transaction_id
 """
 )
+
+AFFECTED_EVENT_DATES_SQL = (
+    "WITH " + _silver_ctes("q4", _Q4) + ",\n"
+    + _silver_ctes("oct", "2024-11-01 00:00:00+00", _Q4)
+    + r"""
+SELECT event_date FROM silver_oct
+UNION
+SELECT q.event_date FROM silver_q4 q
+WHERE EXISTS (SELECT 1 FROM silver_oct o WHERE o.transaction_id IS NOT DISTINCT FROM q.transaction_id)
+"""
+)
+
+BRONZE_SALES_INGEST_SQL = "WITH " + FILE_LINES_CTE.replace(
+    "    file_name, landed_at\n", "    file_name, landed_at, CASE WHEN coupon_code <> '' THEN coupon_code END AS coupon_code\n"
+) + ",\n" + SUBMISSIONS_CTE + r"""
+SELECT transaction_id, event_date, store_id, region, customer_id, product_id, product_name, category, quantity,
+       unit_price, discount_pct, discount_amount, total_amount, payment_method, coupon_code,
+       TIMESTAMPTZ '2024-04-01 06:00:00+00' AS _ingested_at, file_name AS _source_file, DATE '2024-04-01' AS ingestion_date
+FROM file_lines
+WHERE landed_at >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND landed_at < TIMESTAMPTZ '2024-04-01 00:00:00+00'
+UNION ALL
+SELECT transaction_id, event_date, store_id, region, customer_id, product_id, product_name, category, quantity,
+       unit_price, discount_pct, discount_amount, total_amount, payment_method, NULL,
+       TIMESTAMPTZ '2024-04-01 06:00:00+00', NULL, DATE '2024-04-01'
+FROM staged WHERE submitted_at < TIMESTAMPTZ '2024-04-01 00:00:00+00'
+"""
+
+APPEND_WITH_NEW_COLUMN_SQL = "WITH " + FILE_LINES_CTE.replace(
+    "    file_name, landed_at\n", "    file_name, landed_at, CASE WHEN coupon_code <> '' THEN coupon_code END AS coupon_code\n"
+) + r"""
+SELECT transaction_id, event_date, store_id, region, customer_id, product_id, product_name, category, quantity,
+       unit_price, discount_pct, discount_amount, total_amount, payment_method,
+       CASE WHEN landed_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00' THEN coupon_code END AS coupon_code, file_name
+FROM file_lines
+"""
+
+
+def _margin_ctes(suffix: str) -> str:
+    enriched = ENRICHED_CTE.replace("enriched AS (", f"enriched_{suffix} AS (").replace("FROM silver s", f"FROM silver_{suffix} s")
+    margin = MARGIN_MART_CTE.replace("margin_mart AS (", f"margin_mart_{suffix} AS (").replace(
+        "FROM enriched WHERE", f"FROM enriched_{suffix} WHERE")
+    return enriched + "," + margin
+
+
+GOLD_MARGIN_MART_SQL = _TWO_STATES + "," + _margin_ctes("all") + "," + _margin_ctes("mid") + r"""
+SELECT * FROM margin_mart_all
+UNION ALL
+SELECT * FROM margin_mart_mid m
+WHERE NOT EXISTS (SELECT 1 FROM margin_mart_all a WHERE a.event_date IS NOT DISTINCT FROM m.event_date)
+"""
+
+FULL_REFRESH_RUN_SQL = SILVER_SALES_CTE + "," + ENRICHED_CTE + r"""
+SELECT 'products' AS stage, count(*) AS rows FROM product_snapshots
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM product_snapshots)
+UNION ALL SELECT 'bronze', (SELECT count(*) FROM file_lines) + (SELECT count(*) FROM staged)
+UNION ALL SELECT 'silver_read', (SELECT count(*) FROM file_lines) + (SELECT count(*) FROM staged)
+UNION ALL SELECT 'silver_merged', count(*) FROM silver
+UNION ALL SELECT 'enriched', count(*) FROM enriched
+"""
+
+MART_HEALTH_CHECK_SQL = r"""
+SELECT * FROM (VALUES ('daily_sales_by_region', true, 'ok'), ('daily_sales_by_category', true, 'ok'),
+                      ('daily_margin_by_category', true, 'ok')) AS t(mart, readable, status)
+"""
