@@ -5,7 +5,7 @@ import os
 import pytest
 
 from oracle import assert_same
-from tidemart.plans import catalog, history, intake, marts, pipeline, serving, sql
+from tidemart.plans import catalog, history, intake, marts, runs, serving, sql
 
 CASES = {
     "parse_sales_csv": (intake.parse_sales_csv, sql.PARSE_SALES_CSV_SQL),
@@ -36,17 +36,17 @@ CASES = {
     "product_key_uniqueness_check": (catalog.product_key_uniqueness_check, sql.PRODUCT_KEY_UNIQUENESS_CHECK_SQL),
     "upsert_by_key": (history.upsert_by_key, sql.UPSERT_BY_KEY_SQL),
     "union_csv_and_staged": (intake.union_csv_and_staged, sql.UNION_CSV_AND_STAGED_SQL),
-    "silver_sales_upsert": (pipeline.silver_sales_upsert, sql.SILVER_SALES_UPSERT_SQL),
-    "silver_enrich_products": (pipeline.silver_enrich_products, sql.SILVER_ENRICH_PRODUCTS_SQL),
-    "stage_submitted_records": (pipeline.stage_submitted_records, sql.STAGE_SUBMITTED_RECORDS_SQL),
-    "bronze_products_refresh": (pipeline.bronze_products_refresh, sql.BRONZE_PRODUCTS_REFRESH_SQL),
-    "quarantine_invalid_sales": (pipeline.quarantine_invalid_sales, sql.QUARANTINE_INVALID_SALES_SQL),
-    "gold_sales_marts_replace": (pipeline.gold_sales_marts_replace, sql.GOLD_SALES_MARTS_REPLACE_SQL),
-    "gold_sales_marts_upsert": (pipeline.gold_sales_marts_upsert, sql.GOLD_SALES_MARTS_UPSERT_SQL),
+    "silver_sales_upsert": (runs.silver_sales_upsert, sql.SILVER_SALES_UPSERT_SQL),
+    "silver_enrich_products": (runs.silver_enrich_products, sql.SILVER_ENRICH_PRODUCTS_SQL),
+    "stage_submitted_records": (runs.stage_submitted_records, sql.STAGE_SUBMITTED_RECORDS_SQL),
+    "bronze_products_refresh": (runs.bronze_products_refresh, sql.BRONZE_PRODUCTS_REFRESH_SQL),
+    "quarantine_invalid_sales": (runs.quarantine_invalid_sales, sql.QUARANTINE_INVALID_SALES_SQL),
+    "gold_sales_marts_replace": (runs.gold_sales_marts_replace, sql.GOLD_SALES_MARTS_REPLACE_SQL),
+    "gold_sales_marts_upsert": (runs.gold_sales_marts_upsert, sql.GOLD_SALES_MARTS_UPSERT_SQL),
     "stale_mart_groups": (history.stale_mart_groups, sql.STALE_MART_GROUPS_SQL),
-    "replace_date_partitions": (pipeline.replace_date_partitions, sql.REPLACE_DATE_PARTITIONS_SQL),
+    "replace_date_partitions": (runs.replace_date_partitions, sql.REPLACE_DATE_PARTITIONS_SQL),
     "upsert_mart_composite_key": (history.upsert_mart_composite_key, sql.UPSERT_MART_COMPOSITE_KEY_SQL),
-    "backfill_mart_dates": (pipeline.backfill_mart_dates, sql.BACKFILL_MART_DATES_SQL),
+    "backfill_mart_dates": (runs.backfill_mart_dates, sql.BACKFILL_MART_DATES_SQL),
     "change_feed_between_states": (history.change_feed_between_states, sql.CHANGE_FEED_BETWEEN_STATES_SQL),
     "daily_sales_by_store": (marts.daily_sales_by_store, sql.DAILY_SALES_BY_STORE_SQL),
     "scd2_product_history": (catalog.scd2_product_history, sql.SCD2_PRODUCT_HISTORY_SQL),
@@ -55,11 +55,11 @@ CASES = {
     "upsert_listed_columns": (history.upsert_listed_columns, sql.UPSERT_LISTED_COLUMNS_SQL),
     "staged_file_conflicts": (intake.staged_file_conflicts, sql.STAGED_FILE_CONFLICTS_SQL),
     "affected_event_dates": (history.affected_event_dates, sql.AFFECTED_EVENT_DATES_SQL),
-    "bronze_sales_ingest": (pipeline.bronze_sales_ingest, sql.BRONZE_SALES_INGEST_SQL),
-    "append_with_new_column": (pipeline.append_with_new_column, sql.APPEND_WITH_NEW_COLUMN_SQL),
-    "gold_margin_mart": (pipeline.gold_margin_mart, sql.GOLD_MARGIN_MART_SQL),
-    "full_refresh_run": (pipeline.full_refresh_run, sql.FULL_REFRESH_RUN_SQL),
-    "mart_health_check": (pipeline.mart_health_check, sql.MART_HEALTH_CHECK_SQL),
+    "bronze_sales_ingest": (runs.bronze_sales_ingest, sql.BRONZE_SALES_INGEST_SQL),
+    "append_with_new_column": (runs.append_with_new_column, sql.APPEND_WITH_NEW_COLUMN_SQL),
+    "gold_margin_mart": (runs.gold_margin_mart, sql.GOLD_MARGIN_MART_SQL),
+    "full_refresh_run": (runs.full_refresh_run, sql.FULL_REFRESH_RUN_SQL),
+    "mart_health_check": (runs.mart_health_check, sql.MART_HEALTH_CHECK_SQL),
     "payment_mix_by_region": (marts.payment_mix_by_region, sql.PAYMENT_MIX_BY_REGION_SQL),
 }
 
