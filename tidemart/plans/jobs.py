@@ -270,6 +270,7 @@ def upsert_partitioned(
     merged = kept.unionByName(winners.select(*schema.fieldNames()))
     staged = tables.stage(spark, merged, scratch, schema)
     tables.replace_partitions(staged, path, partition_col, cleared=touched, sort_by=sort_by, small=small)
+    tables.drop_staged(spark, scratch)
     return touched
 
 
@@ -309,12 +310,14 @@ def upsert_silver(
         bronze = bronze.where((F.col("ingestion_date") == utc_date(at)) & (F.col("_ingested_at") == at))
     counted, obs = tables.counted(bronze, "silver_read")
     shaped = to_silver_shape(counted, _ts(run_at)).select(*SILVER_STORED)
-    winners, merged_rows = tables.stage_counted(spark, latest_versions(shaped), wh.scratch("silver_new"), SILVER_SCHEMA)
+    new_path = wh.scratch("silver_new")
+    winners, merged_rows = tables.stage_counted(spark, latest_versions(shaped), new_path, SILVER_SCHEMA)
     rows_read = tables.observed_rows(obs)
     touched = upsert_partitioned(
         spark, wh.silver, winners, ["transaction_id"], "event_date", SILVER_SCHEMA,
         wh.scratch("silver_merge"), order=version_order, deduplicated=True,
     )
+    tables.drop_staged(spark, new_path)
     return {"rows_read": rows_read, "rows_merged": merged_rows, "touched_dates": touched}
 
 

@@ -293,15 +293,17 @@ def replay_loads_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
         load = jobs.read_bronze(spark, wh).where(F.col("_ingested_at") == at)
         keys = load.select("transaction_id").distinct()
         silver = tables.read_or_none(spark, wh.silver, jobs.SILVER_SCHEMA)
-        before = None
+        before, before_path = None, wh.scratch("before")
         if silver is not None:
             old = silver.join(keys, silver["transaction_id"].eqNullSafe(keys["transaction_id"]), "left_semi")
-            before = tables.stage(spark, old.select(*BUSINESS_COLUMNS), wh.scratch("before"))
+            before = tables.stage(spark, old.select(*BUSINESS_COLUMNS), before_path)
         jobs.upsert_silver(spark, wh, run_at, ingested_at=run_at)
         after = jobs.read_silver(spark, wh)
         after = after.join(keys, after["transaction_id"].eqNullSafe(keys["transaction_id"]), "left_semi")
         c = change_counts(before, after.select(*BUSINESS_COLUMNS), ["transaction_id"], list(BUSINESS_COLUMNS[1:]))
         totals = c.agg(F.sum("inserted"), F.sum("updated"), F.sum("unchanged")).collect()[0]
+        if before is not None:
+            tables.drop_staged(spark, before_path)
         report.append((month.date(), appended, *[int(v or 0) for v in totals]))
     return spark.createDataFrame(report, "load_month date, lines bigint, inserted bigint, updated bigint, unchanged bigint")
 

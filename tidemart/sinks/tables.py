@@ -140,6 +140,20 @@ def stage(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType |
     return read(spark, path, schema or df.schema)
 
 
+def drop_staged(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``stage`` wrote earlier in the same run, once nothing reads it any more.
+
+    Only call it with a path this run created through ``stage``; nothing else is
+    ever removed by the library.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    except Exception:
+        pass
+
+
 def stage_counted(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType | None = None) -> tuple[DataFrame, int]:
     """``stage`` that also returns the number of rows written, observed during the write."""
     out, obs = counted(df, "stage")
