@@ -10,13 +10,15 @@ this module only persists them with Spark's writers:
   partitions to leave empty.
 
 Every write reports its row count through a Spark ``Observation``, computed in
-the same pass as the write.
+the same pass as the write.  ``stage`` writes an intermediate result to a new
+folder under the shared scratch root to cut its lineage (the same role as a
+reliable checkpoint, in columnar form); ``drop_staged`` removes such a folder
+once the job that made it no longer reads it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
