@@ -10,10 +10,11 @@ distance shares an index key.  At a similarity of 0.8 a pair shares none with a
 probability of 2e-5, at 0.9 of 1e-9.
 
 Candidates are confirmed on their full sets.  To find groups without comparing
-all their pairs, each document is first compared with one leader of its keys;
-then only documents that share a key but no group yet are compared.  This
-repeats with other leaders, and at the end all pairs that are left are compared,
-so that no link between groups is lost.  Equal sets are one document throughout.
+all their pairs, each document is first compared with a leader of its keys: the
+document with the most company under its own keys, then a random one.  What
+still shares a key with another group is settled exactly, by the rarest shingles
+of the full sets (``open_pairs``), so that no link between groups is lost and few
+other pairs are formed.  Equal sets are one document throughout.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.llm.common import saved
@@ -34,7 +35,7 @@ CHUNKS, CHUNK = 10, 6
 PLACES = CHUNKS * CHUNK
 #: Candidates that differ in more places are not compared: at a similarity of 0.8 that happens once in 10^8 pairs.
 MOST_DIFFERENT = 31
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
 SHINGLES_AT_ONCE = 1 << 14
 
 _factors = np.random.default_rng(11).integers(0, 1 << 63, (2, PLACES, 1), dtype=np.uint64) | np.uint64(1)
@@ -97,6 +98,42 @@ def index_keys(sets: DataFrame) -> DataFrame:
     return sets.withColumn("key", F.explode(F.array(*keys)))
 
 
+def open_pairs(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) from different ``groups`` (_id, group) that can be similar, by the order of their shingles.
+
+    Each set is put in the order of its shingles' frequency, rarest first.  If the
+    first shingle that two sets share has i and j shingles before it, they share
+    ``min(m - i, n - j)`` at most.  Near copies with different changes begin with
+    shingles of their own, and so don't meet at all.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = pa.array([s.view(np.int64) for s in shingle_sets(batch.column("text"), width)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("_id"), sets], ["_id", "shingles"])
+
+    texts = docs.select("_id", "text").join(groups.select("_id"), "_id", "left_semi")
+    sets = texts.mapInArrow(listed, "_id long, shingles array<long>")
+    each = saved(sets.select("_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
+    frequency = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    rarest = Window.partitionBy("_id").orderBy(F.coalesce("times", F.lit(1)), "shingle")
+    begins = (
+        each.join(frequency, "shingle", "left")
+        .withColumn("at", F.row_number().over(rarest) - 1)
+        .where((F.col("at") <= F.col("n") - F.ceil(F.col("n") * percent / 100)) & F.col("times").isNotNull())
+        .join(groups, "_id")
+    )
+    begins = saved(begins.select("shingle", "_id", "group", "n", "at"))
+    x, y = begins.alias("x"), begins.alias("y")
+    shared_at_most = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+    enough = (100 + percent) * shared_at_most >= percent * (F.col("x.n") + F.col("y.n"))
+    return (
+        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") < F.col("y.group")) & enough)
+        .select(F.col("x._id").alias("a"), F.col("y._id").alias("b"))
+        .distinct()
+    )
+
+
 def similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The rows of ``pairs`` (a, b) whose full sets have a similarity of ``percent`` or more."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
@@ -148,25 +185,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     every = saved(profiles(docs, width))
     full = every.where("n_shingles > 0")
     sets = full.groupBy("digest").agg(F.min(F.struct("_id", "n_shingles", "signature")).alias("set"))
-    keyed = index_keys(sets.select("set.*")).select("key", "_id", "n_shingles")
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    keyed = index_keys(sets.select("set.*")).select("key", "_id")
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # Only documents that share a key go on; most share none.
-    open_keys = saved(keyed.join(shared, "key").select("key", "_id"))
-    signatures = saved(sets.select("set.*").join(open_keys.select("_id").distinct(), "_id"))
-    groups = signatures.select("_id", F.col("_id").alias("group"))
+    open_keys = saved(keyed.join(shared, "key").select("key", "_id", "n"))
+    company = open_keys.groupBy("_id").agg(F.sum("n").alias("company"))
+    signatures = saved(sets.select("set.*").join(company, "_id"))
+    groups = signatures.select("_id", "company", F.col("_id").alias("group"))
     links: DataFrame | None = None
     for turn in range(LEADER_ROUNDS + 1):
-        grouped = open_keys.join(groups, "_id")
+        grouped = open_keys.select("key", "_id").join(groups, "_id")
         undecided = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
         grouped = saved(grouped.join(undecided, "key"))
         if turn < LEADER_ROUNDS:
-            order = F.struct(F.xxhash64(F.lit(turn), "_id").alias("o"), "_id", "group")
+            order = F.struct((F.lit(0) if turn else -F.col("company")).alias("c"), F.xxhash64(F.lit(turn), "_id").alias("o"), "_id", "group")
             leaders = grouped.groupBy("key").agg(F.min(order).alias("leader"))
             led = grouped.join(leaders, "key").where("leader._id != _id and leader.group != group")
             pairs = led.groupBy("_id").agg(F.min("leader").alias("leader")).select(F.col("_id").alias("a"), F.col("leader._id").alias("b"))
         else:
-            other = grouped.select("key", F.col("_id").alias("b"), F.col("group").alias("other"))
-            pairs = grouped.join(other, "key").where("group < other").select(F.col("_id").alias("a"), "b").distinct()
+            pairs = open_pairs(docs, saved(grouped.select("_id", "group").distinct()), width, percent)
         x, y = (signatures.select(F.col("_id").alias(k), F.struct("n_shingles", "signature").alias(v)) for k, v in (("a", "x"), ("b", "y")))
         pairs = saved(pairs.join(x, "a").join(y, "b").where(may_be_similar(percent)).select("a", "b"))
         if pairs.isEmpty():
@@ -175,7 +212,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
             continue
         found = saved(similar(pairs, docs, width, percent))
         links = found if links is None else links.union(found)
-        groups = saved(signatures.select("_id").join(connected(links), "_id", "left").select("_id", F.coalesce("group", "_id").alias("group")))
+        groups = saved(signatures.select("_id", "company").join(connected(links), "_id", "left").withColumn("group", F.coalesce("group", "_id")))
     of_sets = sets.join(groups, F.col("set._id") == F.col("_id"), "left").select("digest", F.coalesce("group", "set._id").alias("component_id"))
     return (
         every.join(of_sets, "digest", "left")
