@@ -170,7 +170,8 @@ def read_tokens(frames: DataFrame, doc_ids: tuple[int, int] | None = None) -> Da
                 )
                 yield found.filter(pa.array((ids >= low) & (ids <= high))) if doc_ids else found
 
-    by_file = frames.select("file", "frame", "start").repartition("file").sortWithinPartitions("file", "frame")
+    files = max(1, frames.select("file").distinct().count())
+    by_file = frames.select("file", "frame", "start").repartition(files, "file").sortWithinPartitions("file", "frame")
     return by_file.mapInArrow(read, "doc_id long, start long, n_tokens long, token_ids binary")
 
 

@@ -177,7 +177,7 @@ def read_chunks(archives: DataFrame, with_data: bool = True) -> DataFrame:
                 if rows:
                     yield batch_of(rows)
 
-    return archives.select("file").repartition("file").mapInArrow(read, CHUNKS)
+    return archives.select("file").repartition(max(1, archives.count())).mapInArrow(read, CHUNKS)
 
 
 def records(archives: DataFrame) -> DataFrame:
