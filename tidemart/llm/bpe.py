@@ -31,22 +31,15 @@ CHUNKS = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
 #: Words replayed together, and encoded words remembered by a task; neither changes a result.
-REPLAYED, REMEMBERED = 200_000, 1_000_000
+REPLAYED, REMEMBERED = 100_000, 300_000
 GAP = 1 << 17  # stands between words; no pair holds it
 NEVER = 1 << 40
 #: Bytes of text that a task holds at a time, besides a longer text.
-PIECE = 24 << 20
-
-
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes to rank, from a file with one base64 token and its rank per line."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+PIECE = 8 << 20
 
 
 class MergeReplay:
     def __init__(self, ranks: dict[bytes, int]):
-        self.tokens = sorted(ranks, key=ranks.get)
         self.ids = np.array([ranks[bytes([b])] for b in range(256)])
         #: Each pair of tokens whose bytes together are a token, in ascending order, and that token's rank.
         pairs = sorted(
@@ -120,9 +113,6 @@ class MergeReplay:
         """The ids of each text, after the words that are new in any of them have been replayed together."""
         return encode_words(texts, self.known, self.learn)
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 def encode_words(texts: list[str], known: dict[str, bytes], learn: Callable[[list[str]], None]) -> Iterator[bytes]:
     """The ids of each text, put together from its words; ``learn`` adds the ids of new words to ``known``."""
@@ -137,9 +127,14 @@ def encode_words(texts: list[str], known: dict[str, bytes], learn: Callable[[lis
     return (b"".join(map(known.__getitem__, CHUNKS.findall(text))) for text in texts)
 
 
+def parsed_ranks(lines: bytes) -> dict[bytes, int]:
+    """Token bytes to rank, from lines of a base64 token and its rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
+
+
 @lru_cache(1)
 def _replay(ranks: bytes) -> MergeReplay:
-    return MergeReplay({base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks.splitlines())})
+    return MergeReplay(parsed_ranks(ranks))
 
 
 def small_parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -166,7 +161,7 @@ def encoded(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFra
         replay = _replay(ranks)
         for part in small_parts(batches, text_col):
             ids = replay.encode([t or "" for t in part.column(text_col).to_pylist()])
-            yield part.append_column("token_ids", pa.array(ids, pa.binary()))
+            yield part.append_column("token_ids", pa.array(list(ids), pa.binary()))
 
     return docs.mapInArrow(encode, docs.drop("token_ids").withColumn("token_ids", F.lit(b"")).schema)
 
@@ -177,9 +172,9 @@ def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
         ranks = f.read()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replay = _replay(ranks)
+        tokens = {rank: token for token, rank in parsed_ranks(ranks).items()}
         for part in small_parts(batches, "token_ids"):
-            texts = [replay.decode(ids) for ids in part.column("token_ids").to_pylist()]
+            texts = [b"".join(map(tokens.__getitem__, np.frombuffer(ids.as_buffer(), "<u4").tolist())) for ids in part.column("token_ids")]
             yield part.drop_columns(["token_ids"]).append_column("decoded", pa.array(texts, pa.binary()))
 
     return tokens.mapInArrow(decode, tokens.drop("token_ids", "decoded").withColumn("decoded", F.lit(b"")).schema)

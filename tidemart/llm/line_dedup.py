@@ -8,9 +8,9 @@ is then followed, from the largest blocks to the smallest, until it holds
 suffixes of a class are an interval of common prefixes in the suffix array.
 
 Blocks never need over ``min_words`` lines, so the doublings are fixed, and they
-happen within a document's row.  Only one name per line is shuffled to find the
-classes with more than one suffix.  A longer repeated run is a chain of such
-prefixes, and so goes as a whole.
+happen within a document's row.  Only two names per line are shuffled to find the
+classes with more than one suffix.  Texts are read forwards and backwards: a longer
+repeated run is covered by the prefixes that start in it and those that end in it.
 """
 
 from __future__ import annotations
@@ -38,12 +38,13 @@ def doubled(name: str, count: str, half: int, level: int) -> dict[str, Column]:
 
 
 def long_prefixes(docs: DataFrame, min_words: int) -> DataFrame:
-    """Per line from which a run of ``min_words`` words starts: _id, its ``first`` and ``last`` line, and the run's ``name``."""
+    """Per line where a run of ``min_words`` words starts, or ends: _id, its ``first`` and ``last`` line, and the run's ``name``."""
     solid = F.filter(
         F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), F.btrim(line, F.lit(SPACE_CHARS)).alias("line"))),
         lambda x: x["line"] != "",
     )
-    lines = docs.select("_id", solid.alias("lines")).select(
+    both_ways = F.explode(let(solid, lambda x: F.array(x, F.reverse(x))))
+    lines = docs.select("_id", both_ways.alias("lines")).select(
         "_id",
         F.col("lines.at").alias("at"),
         F.transform("lines", lambda x: F.unhex(F.md5(x["line"]))).alias("name0"),
@@ -70,8 +71,8 @@ def long_prefixes(docs: DataFrame, min_words: int) -> DataFrame:
         return let(
             run,
             lambda r: F.struct(
-                F.get(F.col("at"), start).alias("first"),
-                F.get(F.col("at"), r["next"]).alias("last"),
+                F.least(F.get(F.col("at"), start), F.get(F.col("at"), r["next"])).alias("first"),
+                F.greatest(F.get(F.col("at"), start), F.get(F.col("at"), r["next"])).alias("last"),
                 joined_name(r["name"], F.get(F.col("name0"), r["next"])).alias("name"),
             ),
         )
