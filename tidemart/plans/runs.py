@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.parsing import SOURCE_FIELDS
-from tidemart.functions.time import utc_timestamp
+from tidemart.functions.time import utc_date, utc_timestamp
 from tidemart.operators import marts, quality
 from tidemart.operators.bronze import LINEAGE_COLUMNS
 from tidemart.operators.changes import change_counts
@@ -214,11 +214,13 @@ def replace_date_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_months(spark: SparkSession, data_dir: str) -> list[dt.datetime]:
-    """First instants of the months in which files landed or submissions arrived, in order."""
-    files = landing.file_lines(spark, data_dir).select(F.date_trunc("month", "landed_at").alias("m"))
-    subs = landing.submissions(spark, data_dir).select(F.date_trunc("month", "submitted_at").alias("m"))
-    months = tables.distinct_values(files.unionByName(subs), "m")
-    return sorted(m.replace(tzinfo=UTC) if m.tzinfo is None else m.astimezone(UTC) for m in months)
+    """First instants (UTC) of the months in which files landed or submissions arrived, in order."""
+
+    def months(df: DataFrame, column: str) -> DataFrame:
+        return df.select(F.trunc(utc_date(column), "month").alias("m"))
+
+    found = months(landing.file_lines(spark, data_dir), "landed_at").unionByName(months(landing.submissions(spark, data_dir), "submitted_at"))
+    return [dt.datetime(m.year, m.month, 1, tzinfo=UTC) for m in sorted(tables.distinct_values(found, "m"))]
 
 
 def _next_month(m: dt.datetime) -> dt.datetime:
@@ -326,13 +328,14 @@ def sql_over_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the stored marts as views and answer ad-hoc SQL: rows and revenue per mart."""
     wh = new_warehouse(spark, "sql")
     full_refresh(spark, data_dir, wh)
-    for name, path, schema in (
-        ("daily_sales_by_region", wh.region_mart, jobs.REGION_SCHEMA),
-        ("daily_sales_by_category", wh.category_mart, jobs.CATEGORY_SCHEMA),
-        ("daily_margin_by_category", wh.margin_mart, jobs.MARGIN_SCHEMA),
-    ):
+    marts = {
+        "daily_sales_by_region": (wh.region_mart, jobs.REGION_SCHEMA),
+        "daily_sales_by_category": (wh.category_mart, jobs.CATEGORY_SCHEMA),
+        "daily_margin_by_category": (wh.margin_mart, jobs.MARGIN_SCHEMA),
+    }
+    for name, (path, schema) in marts.items():
         jobs.read_mart(spark, path, schema).createOrReplaceTempView(name)
-    listed = [r.viewName for r in spark.sql("SHOW VIEWS").collect() if r.viewName.startswith("daily_")]
+    listed = [r.viewName for r in spark.sql("SHOW VIEWS").collect() if r.viewName in marts]
     union = " UNION ALL ".join(
         f"SELECT '{n}' AS table_name, count(*) AS row_count, sum(total_revenue) AS revenue FROM {n}" for n in sorted(listed)
     )

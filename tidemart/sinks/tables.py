@@ -34,11 +34,14 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared scratch folder, ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh folder is
-    created and set as the checkpoint directory.
+    When a local session names none, as in tests, a fresh folder is created and
+    set as the checkpoint directory.  On a cluster that would be a folder which
+    other machines can't read, so it is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="tidemart-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
