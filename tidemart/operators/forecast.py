@@ -32,7 +32,8 @@ def fit_trend_and_week(history: DataFrame, origin: dt.date, group: str = "region
     slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(0.0)
     coef = sums.select(group, slope.alias("slope"), "n", "st", "sy")
     coef = coef.select(group, "slope", ((F.col("sy") - F.col("slope") * F.col("st")) / F.col("n")).alias("intercept"))
-    resid = pts.join(coef, group).select(
+    fitted = coef.withColumnRenamed(group, "_group")  # a null group has a week profile too
+    resid = pts.join(fitted, F.col(group).eqNullSafe(F.col("_group"))).select(
         group,
         F.dayofweek("event_date").alias("dow"),
         (F.col("y") - (F.col("intercept") + F.col("slope") * F.col("t"))).alias("r"),
