@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,6 +60,7 @@ _SILVER_TYPES = {
 SILVER_SCHEMA = T.StructType(
     [T.StructField(c, _SILVER_TYPES.get(c) or _source_type(c, _DATE)) for c in SILVER_STORED]
 )
+TOUCHED_SCHEMA = T.StructType([T.StructField("event_date", _DATE)])
 PRODUCTS_SCHEMA = T.StructType(list(landing.PRODUCT_SCHEMA.fields) + [T.StructField("_ingested_at", _TS)])
 ENRICHED_SCHEMA = T.StructType(
     list(SILVER_SCHEMA.fields)
@@ -229,6 +231,7 @@ def upsert_partitioned(
     target: DataFrame | None = None,
     deduplicated: bool = False,
     small: bool = False,
+    before_write: Callable[[list], None] | None = None,
 ) -> list:
     """Upsert ``new_rows`` into a partitioned table, rewriting only touched partitions.
 
@@ -236,8 +239,9 @@ def upsert_partitioned(
     replace, so a key whose partition value changed leaves its old partition.
     With ``order`` the newer version wins (keys match NULL-safe); without it the
     new row always wins.  Partitions left without rows are overwritten empty.
-    Returns the touched partition values.  ``deduplicated`` says the new rows
-    already hold one row per key.
+    Returns the touched partition values, which ``before_write`` also gets before
+    a stored row changes.  ``deduplicated`` says the new rows already hold one row
+    per key.
     """
     if target is None:
         target = tables.read_or_none(spark, path, schema)
@@ -269,6 +273,8 @@ def upsert_partitioned(
     kept = part_rows.join(nk, _key_match(part_rows, nk, keys), "left_anti")
     merged = kept.unionByName(winners.select(*schema.fieldNames()))
     staged = tables.stage(spark, merged, scratch, schema)
+    if before_write is not None:
+        before_write(touched)
     tables.replace_partitions(staged, path, partition_col, cleared=touched, sort_by=sort_by, small=small)
     tables.drop_staged(spark, scratch)
     return touched
@@ -294,7 +300,11 @@ def _key_match(left: DataFrame, nk: DataFrame, keys: list[str]) -> Column:
 
 
 def upsert_silver(
-    spark: SparkSession, wh: Warehouse, run_at: dt.datetime, ingested_at: dt.datetime | None = None
+    spark: SparkSession,
+    wh: Warehouse,
+    run_at: dt.datetime,
+    ingested_at: dt.datetime | None = None,
+    load: str | None = None,
 ) -> dict:
     """Clean, flag and deduplicate bronze rows and upsert them into silver by ``transaction_id``.
 
@@ -302,7 +312,8 @@ def upsert_silver(
     ``ingestion_date`` partition is pruned); otherwise all of bronze.  A stored
     newer version is never replaced by an older one, so replays change no
     business column.  Silver is stored by ``event_date``.  Returns the rows read
-    and merged and the touched event dates (the dates whose marts may change).
+    and merged and the touched event dates (the dates whose marts may change).  A
+    named ``load`` that is run again also returns the dates its earlier runs touched.
     """
     bronze = read_bronze(spark, wh)
     if ingested_at is not None:
@@ -313,12 +324,30 @@ def upsert_silver(
     new_path = wh.scratch("silver_new")
     winners, merged_rows = tables.stage_counted(spark, latest_versions(shaped), new_path, SILVER_SCHEMA)
     rows_read = tables.observed_rows(obs)
+    touched = merge_into_silver(spark, wh, winners, load)
+    tables.drop_staged(spark, new_path)
+    return {"rows_read": rows_read, "rows_merged": merged_rows, "touched_dates": touched}
+
+
+def merge_into_silver(spark: SparkSession, wh: Warehouse, winners: DataFrame, load: str | None = None) -> list:
+    """Upserts ``winners``, one version per sale, and returns the event dates that changed.
+
+    A sale that moves to another date leaves its old one, which can't be told any
+    more once silver is written.  So the dates of a named ``load`` are stored first;
+    if it stops before its marts are refreshed, its next run gets them again.
+    """
+    log = wh.path(f"touched_dates/load={load}")
+
+    def remember(dates: list) -> None:
+        if load is not None:
+            tables.append(spark.createDataFrame([(d,) for d in dates], TOUCHED_SCHEMA), log)
+
     touched = upsert_partitioned(
         spark, wh.silver, winners, ["transaction_id"], "event_date", SILVER_SCHEMA,
-        wh.scratch("silver_merge"), order=version_order, deduplicated=True,
+        wh.scratch("silver_merge"), order=version_order, deduplicated=True, before_write=remember,
     )
-    tables.drop_staged(spark, new_path)
-    return {"rows_read": rows_read, "rows_merged": merged_rows, "touched_dates": touched}
+    stored = tables.read_or_none(spark, log, TOUCHED_SCHEMA) if load is not None else None
+    return touched if stored is None else list({*touched, *tables.distinct_values(stored, "event_date")})
 
 
 def read_silver(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -400,18 +429,3 @@ def refresh_sales_marts_for_dates(spark: SparkSession, wh: Warehouse, dates: lis
 
 def read_mart(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return tables.read(spark, path, schema)
-
-
-def affected_dates_of_load(spark: SparkSession, wh: Warehouse, ingested_at: dt.datetime) -> DataFrame:
-    """Event dates of a load's rows and of the silver rows sharing their keys (before the upsert)."""
-    at = _ts(ingested_at)
-    load = read_bronze(spark, wh).where((F.col("ingestion_date") == utc_date(at)) & (F.col("_ingested_at") == at))
-    shaped = to_silver_shape(load, at).select("transaction_id", "event_date")
-    silver = tables.read_or_none(spark, wh.silver, SILVER_SCHEMA)
-    if silver is None:
-        return shaped.select("event_date").distinct()
-    keys = shaped.select(F.col("transaction_id").alias("_k")).distinct()
-    old = silver.join(keys, silver["transaction_id"].eqNullSafe(keys["_k"]), "left_semi")
-    return shaped.select("event_date").unionByName(old.select("event_date")).distinct()
-
-

@@ -241,9 +241,8 @@ def run_load(
     appended = jobs.ingest_bronze(spark, lines, wh, run_at, load_start=month, load_end=end, staged_since=month)
     if stop_after_bronze:
         return {"bronze": appended}
-    counts = jobs.upsert_silver(spark, wh, run_at, ingested_at=run_at)
+    counts = jobs.upsert_silver(spark, wh, run_at, ingested_at=run_at, load=f"{month:%Y-%m}")
     if refresh_marts:
-        # the silver partitions the upsert touched are exactly the affected event dates
         jobs.refresh_sales_marts_for_dates(spark, wh, counts["touched_dates"])
     return {"bronze": appended, **counts}
 
