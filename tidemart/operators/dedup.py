@@ -1,20 +1,18 @@
 """Latest-version selection per key.
 
-``latest_per_key`` keeps exactly one row per key with a grouped ``max`` over a
-struct of the ordering columns.  The aggregate runs partially on the map side,
-so a key holding a large share of all rows is reduced to one row per input
-partition before the shuffle.  ``latest_with_ties`` keeps every row sharing the
-latest timestamp, using a max-per-key aggregate joined back to the rows.
+``latest_per_key`` ranks the rows of a key and keeps the first.  Spark applies that
+limit to each input partition before the shuffle, so a key holding a large share of
+all rows is down to one row per partition by then.  ``latest_with_ties`` keeps every
+row sharing the latest timestamp, using a max-per-key aggregate joined back to the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemart.functions.parsing import SOURCE_FIELDS
 from tidemart.operators.keys import key_condition
 
 
@@ -24,11 +22,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     NULL keys form one group.  Rows equal on every ordering column are broken
     by the remaining columns, so the result is deterministic.
     """
-    cols = df.columns
-    best = F.max(
-        F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], F.struct(*cols).alias("_row"))
-    ).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
+    greatest_first = [c.desc_nulls_last() for c in (*order, *map(F.col, df.columns))]
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*greatest_first))
+    return df.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def latest_with_ties(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
@@ -36,13 +32,3 @@ def latest_with_ties(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     latest = df.groupBy(*keys).agg(F.max(ts).alias("_latest"))
     cond = key_condition(df, latest, keys, null_safe=True) & (df[ts] == latest["_latest"])
     return df.join(latest, cond, "left_semi")
-
-
-def raw_text_order(prefix: str = "") -> list[Column]:
-    """The 14 source fields as text in source column order (typed values cast to text)."""
-    return [F.col(prefix + f).cast("string") for f in SOURCE_FIELDS]
-
-
-def latest_file_line(lines: DataFrame) -> DataFrame:
-    """One file line per transaction id: latest ``landed_at``, then greatest raw text."""
-    return latest_per_key(lines, ["transaction_id"], [F.col("landed_at"), *raw_text_order()])
