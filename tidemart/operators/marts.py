@@ -3,7 +3,8 @@
 Aggregations are plain ``groupBy().agg()``: Spark plans a partial aggregate on
 the map side, so a hot date or dimension value is combined before the shuffle.
 Money is summed in whole cents (``tidemart.functions.money``), so totals do not
-depend on partitioning.
+depend on partitioning.  Units are NULL where their sum is beyond a 32-bit integer,
+which no real day reaches: one absurd quantity costs its group's units, not the mart.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def _sales_totals(dimension: str, mean_of: str, mean_name: str):
     return [
         sum_money("total_amount").alias("total_revenue"),
         F.count(F.lit(1)).cast("int").alias("total_transactions"),
-        F.sum("quantity").cast("int").alias("total_units"),
+        F.sum("quantity").try_cast("int").alias("total_units"),
         F.avg(mean_of).alias(mean_name),
     ]
 
@@ -78,7 +79,7 @@ def sales_by_store(valid: DataFrame) -> DataFrame:
     return valid.groupBy("event_date", "store_id").agg(
         sum_money("total_amount").alias("total_revenue"),
         F.count(F.lit(1)).cast("int").alias("total_transactions"),
-        F.sum("quantity").cast("int").alias("total_units"),
+        F.sum("quantity").try_cast("int").alias("total_units"),
     )
 
 

@@ -81,8 +81,10 @@ def amount_mismatches(typed: DataFrame) -> DataFrame:
         ok = ok & F.col(c).isNotNull()
         if c != "quantity":
             ok = ok & ~F.isnan(c)
-    expected = to_cents("unit_price") * F.col("quantity") - to_cents("discount_amount")
-    diff = F.abs(to_cents("total_amount")) - expected
+    # a price times a quantity can be beyond 64 bits
+    cents = {c: to_cents(c).cast("decimal(19,0)") for c in inputs[1:]}
+    expected = cents["unit_price"] * F.col("quantity") - cents["discount_amount"]
+    diff = F.abs(cents["total_amount"]) - expected
     rows = typed.where(ok).select(
         "transaction_id",
         "file_name",
@@ -90,8 +92,8 @@ def amount_mismatches(typed: DataFrame) -> DataFrame:
         "unit_price",
         "discount_amount",
         "total_amount",
-        (expected / 100.0).alias("expected"),
-        (diff / 100.0).alias("difference"),
+        (expected.cast("double") / 100).alias("expected"),
+        (diff.cast("double") / 100).alias("difference"),
         diff.alias("_diff"),
     )
     return rows.where(F.col("_diff").isNotNull() & (F.abs("_diff") > 1)).drop("_diff")

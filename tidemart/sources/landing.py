@@ -20,21 +20,6 @@ RAW_LINE_SCHEMA = T.StructType(
     + [T.StructField("coupon_code", T.StringType())]
 )
 
-# Typed source schema of a sale.
-SOURCE_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            f,
-            T.IntegerType()
-            if f in ("quantity", "discount_pct")
-            else T.DoubleType()
-            if f in ("unit_price", "discount_amount", "total_amount")
-            else T.StringType(),
-        )
-        for f in SOURCE_FIELDS
-    ]
-)
-
 # Product catalog as exported each quarter.
 PRODUCT_SCHEMA = T.StructType(
     [
@@ -47,39 +32,27 @@ PRODUCT_SCHEMA = T.StructType(
         T.StructField("is_active", T.BooleanType()),
     ]
 )
+SNAPSHOT_SCHEMA = T.StructType([*PRODUCT_SCHEMA.fields, T.StructField("snapshot_date", T.DateType())])
 PRODUCT_FIELDS = tuple(f.name for f in PRODUCT_SCHEMA.fields)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """One input table of a data folder, stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the session has cores.
-
-    Parquet cannot split a row group, so a delivery written as a few large row
-    groups is scanned by a few tasks while the CPU-heavy parsing that follows
-    leaves the other cores idle.  Such a scan is redistributed round-robin; a
-    scan that already has enough tasks (the usual case on a cluster) is left
-    alone and costs no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "txn_file_rows"))
+    return read_table(spark, data_dir, "txn_file_rows")
 
 
 def submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "txn_submissions"))
+    return read_table(spark, data_dir, "txn_submissions")
 
 
 def product_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "product_snapshots")
+    """The catalog exports, read with their fixed schema; a file with another type fails."""
+    return read_table(spark, data_dir, "product_snapshots", SNAPSHOT_SCHEMA)
 
 
 def typed_file_lines(raw: DataFrame, keep_coupon: bool = False) -> DataFrame:
