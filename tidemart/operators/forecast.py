@@ -2,7 +2,8 @@
 
 The model is fitted with grouped sums (closed-form least squares per region),
 so it is a handful of aggregations over the daily mart, whatever its size; no
-series is collected to the driver or into one task.
+series is collected to the driver or into one task.  All days count, recent ones
+more: a day's weight halves with every ``HALF_LIFE_DAYS`` before the last one.
 """
 
 from __future__ import annotations
@@ -12,21 +13,24 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HALF_LIFE_DAYS = 28
 
-def fit_trend_and_week(history: DataFrame, origin: dt.date, group: str = "region") -> tuple[DataFrame, DataFrame]:
-    """Per group: intercept and slope of revenue over day index, and the mean residual per weekday.
+
+def fit_trend_and_week(history: DataFrame, last_day: dt.date, group: str = "region") -> tuple[DataFrame, DataFrame]:
+    """Per group: intercept and slope of revenue over days since ``last_day``, and the mean residual per weekday.
 
     ``history`` has ``event_date``, ``group`` and ``y`` (one row per day with
-    sales; missing days count as zero revenue within the fitted window).
+    sales, and one with zero revenue for every day without).
     """
-    t = F.datediff(F.col("event_date"), F.lit(origin)).cast("double")
-    pts = history.select(group, "event_date", t.alias("t"), F.col("y").cast("double").alias("y"))
+    t = F.datediff(F.col("event_date"), F.lit(last_day)).cast("double")
+    weight = F.pow(F.lit(2.0), t / HALF_LIFE_DAYS)
+    pts = history.select(group, "event_date", t.alias("t"), F.col("y").cast("double").alias("y"), weight.alias("w"))
     sums = pts.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("t").alias("st"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.sum(F.col("t") * F.col("y")).alias("sty"),
+        F.sum("w").alias("n"),
+        F.sum(F.col("w") * F.col("t")).alias("st"),
+        F.sum(F.col("w") * F.col("y")).alias("sy"),
+        F.sum(F.col("w") * F.col("t") * F.col("t")).alias("stt"),
+        F.sum(F.col("w") * F.col("t") * F.col("y")).alias("sty"),
     )
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(0.0)
@@ -37,8 +41,9 @@ def fit_trend_and_week(history: DataFrame, origin: dt.date, group: str = "region
         group,
         F.dayofweek("event_date").alias("dow"),
         (F.col("y") - (F.col("intercept") + F.col("slope") * F.col("t"))).alias("r"),
+        "w",
     )
-    week = resid.groupBy(group, "dow").agg(F.avg("r").alias("season"))
+    week = resid.groupBy(group, "dow").agg((F.sum(F.col("w") * F.col("r")) / F.sum("w")).alias("season"))
     return coef, week
 
 
@@ -56,19 +61,18 @@ def daily_series(mart: DataFrame, start: dt.date, end: dt.date, group: str = "re
     )
 
 
-def forecast(mart: DataFrame, last_day: dt.date, horizon: int = 28, window_days: int = 84, group: str = "region") -> DataFrame:
-    """Revenue per group for the ``horizon`` days after ``last_day``, fitted on the ``window_days`` before."""
-    start = last_day - dt.timedelta(days=window_days - 1)
+def forecast(mart: DataFrame, last_day: dt.date, horizon: int = 28, group: str = "region") -> DataFrame:
+    """Revenue per group for the ``horizon`` days after ``last_day``, fitted on all days up to it."""
+    start = mart.where(F.col("event_date") <= F.lit(last_day)).agg(F.min("event_date")).first()[0]
     history = daily_series(mart, start, last_day, group)
-    coef, week = fit_trend_and_week(history, start, group)
+    coef, week = fit_trend_and_week(history, last_day, group)
     future = coef.select(
         group, "slope", "intercept",
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"),
     ).withColumn("forecast_date", F.date_add(F.lit(last_day), F.col("step")))
     c, w = future.alias("c"), week.alias("w")
     cond = F.col(f"c.{group}").eqNullSafe(F.col(f"w.{group}")) & (F.dayofweek(F.col("c.forecast_date")) == F.col("w.dow"))
-    t = F.datediff(F.col("c.forecast_date"), F.lit(start)).cast("double")
-    value = F.col("c.intercept") + F.col("c.slope") * t + F.coalesce(F.col("w.season"), F.lit(0.0))
+    value = F.col("c.intercept") + F.col("c.slope") * F.col("c.step") + F.coalesce(F.col("w.season"), F.lit(0.0))
     return future.alias("c").join(w, cond, "left").select(
         F.col(f"c.{group}").alias(group),
         F.col("c.forecast_date").alias("forecast_date"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemart.operators import history, marts, serving
 from tidemart.plans import derive
+from tidemart.sinks import tables
 from tidemart.sources import landing
 
 
@@ -87,6 +88,7 @@ def forecast_daily_region_revenue(spark: SparkSession, data_dir: str, horizon: i
     from tidemart.operators.forecast import forecast
 
     mart = marts.sales_by_region(marts.valid_sales(derive.silver(spark, data_dir))).where(F.col("event_date").isNotNull())
+    mart = tables.stage(spark, mart, f"{tables.workspace(spark, 'forecast')}/region_mart")
     last_day = mart.agg(F.max("event_date")).collect()[0][0]
     return forecast(mart, last_day, horizon)
 
