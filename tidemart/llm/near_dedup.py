@@ -10,11 +10,13 @@ distance shares an index key.  At a similarity of 0.8 a pair shares none with a
 probability of 2e-5, at 0.9 of 1e-9.
 
 Candidates are confirmed on their full sets.  To find groups without comparing
-all their pairs, each document is first compared with a leader of its keys: the
-document with the most company under its own keys, then a random one.  What
-still shares a key with another group is settled exactly, by the rarest shingles
-of the full sets (``open_pairs``), so that no link between groups is lost and few
-other pairs are formed.  Equal sets are one document throughout.
+all their pairs, each document is first compared with the leader of its keys: the
+document with the most company under its own keys.  What still shares a key with
+another group is settled by the rarest shingles of the full sets, which similar sets
+have in common: first with a few random documents that share one, then between all
+that are in different groups still, so that no link between groups is lost.  Near
+copies with different changes begin with shingles of their own, and so don't meet.
+Equal sets are one document throughout.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.llm.common import saved
@@ -35,7 +37,10 @@ CHUNKS, CHUNK = 10, 6
 PLACES = CHUNKS * CHUNK
 #: Candidates that differ in more places are not compared: at a similarity of 0.8 that happens once in 10^8 pairs.
 MOST_DIFFERENT = 31
-LEADER_ROUNDS = 2
+#: Random sets that the others with the same rare shingle are compared with before all pairs are.
+SHINGLE_LEADERS = 4
+#: 64-bit words of a set's parity sketch.
+PARITY_WORDS = 16
 SHINGLES_AT_ONCE = 1 << 14
 
 _factors = np.random.default_rng(11).integers(0, 1 << 63, (2, PLACES, 1), dtype=np.uint64) | np.uint64(1)
@@ -68,8 +73,17 @@ def signature(shingles: np.ndarray) -> bytes:
     return (mixed_bits(least) & np.uint64(255)).astype(np.uint8).tobytes()
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """A parity sketch (odd sketch) of a set: each shingle flips one of its bits.
+
+    The sketches of two sets differ in as many bits as the sets in shingles, or fewer.
+    """
+    flips = np.bincount((mixed_bits(shingles) % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
 def profiles(docs: DataFrame, width: int) -> DataFrame:
-    """Per row: _id, ``n_shingles``, a digest of the whole set, and the signature."""
+    """Per row: _id, ``n_shingles``, a digest of the whole set, the signature and the parity sketch."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,11 +94,13 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                     pa.array([signature(s) for s in sets], pa.binary()),
+                    pa.array([parities(s) for s in sets], pa.list_(pa.int64())),
                 ],
-                ["_id", "n_shingles", "digest", "signature"],
+                ["_id", "n_shingles", "digest", "signature", "parities"],
             )
 
-    return docs.select("_id", "text").mapInArrow(of_batches, "_id long, n_shingles long, digest binary, signature binary")
+    columns = "_id long, n_shingles long, digest binary, signature binary, parities array<long>"
+    return docs.select("_id", "text").mapInArrow(of_batches, columns)
 
 
 def index_keys(sets: DataFrame) -> DataFrame:
@@ -98,40 +114,55 @@ def index_keys(sets: DataFrame) -> DataFrame:
     return sets.withColumn("key", F.explode(F.array(*keys)))
 
 
-def open_pairs(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs (a, b) from different ``groups`` (_id, group) that can be similar, by the order of their shingles.
+def rarest_shingles(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """For each of ``sets`` (_id, n_shingles, parities): its rarest shingles, with their place ``at`` in the set.
 
-    Each set is put in the order of its shingles' frequency, rarest first.  If the
-    first shingle that two sets share has i and j shingles before it, they share
-    ``min(m - i, n - j)`` at most.  Near copies with different changes begin with
-    shingles of their own, and so don't meet at all.
+    Two sets that are similar share one of these at least.  Shingles that only one
+    set has are left out.
     """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array([s.view(np.int64) for s in shingle_sets(batch.column("text"), width)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("_id"), sets], ["_id", "shingles"])
+            each = pa.array([s.view(np.int64) for s in shingle_sets(batch.column("text"), width)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("_id"), each], ["_id", "shingles"])
 
-    texts = docs.select("_id", "text").join(groups.select("_id"), "_id", "left_semi")
-    sets = texts.mapInArrow(listed, "_id long, shingles array<long>")
-    each = saved(sets.select("_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
+    texts = docs.select("_id", "text").join(sets.select("_id"), "_id", "left_semi")
+    each = saved(texts.mapInArrow(listed, "_id long, shingles array<long>").select("_id", F.explode("shingles").alias("shingle")))
     frequency = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    rarest = Window.partitionBy("_id").orderBy(F.coalesce("times", F.lit(1)), "shingle")
-    begins = (
-        each.join(frequency, "shingle", "left")
-        .withColumn("at", F.row_number().over(rarest) - 1)
-        .where((F.col("at") <= F.col("n") - F.ceil(F.col("n") * percent / 100)) & F.col("times").isNotNull())
-        .join(groups, "_id")
-    )
-    begins = saved(begins.select("shingle", "_id", "group", "n", "at"))
-    x, y = begins.alias("x"), begins.alias("y")
-    shared_at_most = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-    enough = (100 + percent) * shared_at_most >= percent * (F.col("x.n") + F.col("y.n"))
-    return (
-        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") < F.col("y.group")) & enough)
-        .select(F.col("x._id").alias("a"), F.col("y._id").alias("b"))
-        .distinct()
+    order = Window.partitionBy("_id").orderBy(F.coalesce("times", F.lit(1)), "shingle")
+    ranked = each.join(frequency, "shingle", "left").withColumn("at", F.row_number().over(order) - 1).where("times is not null")
+    n = F.col("n_shingles")
+    return ranked.join(sets, "_id").where(F.col("at") <= n - F.ceil(n * percent / 100)).drop("times")
+
+
+def can_be_similar(percent: int) -> Column:
+    """Whether sets x and y, whose first common shingle this may be, can reach ``percent``.
+
+    With i and j shingles before it, they share ``min(m - i, n - j)`` at most; and
+    they differ in as many shingles as their parity sketches do in bits, or more.
+    """
+    both = F.col("x.n_shingles") + F.col("y.n_shingles")
+    shared_at_most = F.least(F.col("x.n_shingles") - F.col("x.at"), F.col("y.n_shingles") - F.col("y.at"))
+    differ = sum(F.bit_count(F.col("x.parities")[i].bitwiseXOR(F.col("y.parities")[i])) for i in range(PARITY_WORDS))
+    return ((100 + percent) * shared_at_most >= percent * both) & ((100 + percent) * differ <= (100 - percent) * both)
+
+
+def pairs_with_leaders(rarest: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets with a few random ones that share a rare shingle with them."""
+    member = F.struct("_id", "group", "n_shingles", "parities", "at")
+    leaders = rarest.groupBy("shingle").agg(
+        F.array(*[F.min_by(member, F.xxhash64(F.lit(turn), "_id")) for turn in range(SHINGLE_LEADERS)]).alias("y")
     )
+    x, y = rarest.alias("x"), leaders.select("shingle", F.explode(F.array_distinct("y")).alias("y"))
+    other = (F.col("x.shingle") == y["shingle"]) & (F.col("x.group") != F.col("y.group"))
+    return x.join(y, other & can_be_similar(percent)).select(F.col("x._id").alias("a"), F.col("y._id").alias("b")).distinct()
+
+
+def pairs_between_groups(rarest: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) from different groups that can be similar."""
+    x, y = rarest.alias("x"), rarest.alias("y")
+    other = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") < F.col("y.group"))
+    return x.join(y, other & can_be_similar(percent)).select(F.col("x._id").alias("a"), F.col("y._id").alias("b")).distinct()
 
 
 def similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -172,6 +203,11 @@ def may_be_similar(percent: int):
     return F.when(sizes, different <= MOST_DIFFERENT).otherwise(F.lit(False))
 
 
+def grouped(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """_id and ``group`` of all ``sets``; one without links is a group of its own."""
+    return saved(sets.select("_id").join(connected(links), "_id", "left").withColumn("group", F.coalesce("group", "_id")))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -184,35 +220,32 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     docs = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("text"))
     every = saved(profiles(docs, width))
     full = every.where("n_shingles > 0")
-    sets = full.groupBy("digest").agg(F.min(F.struct("_id", "n_shingles", "signature")).alias("set"))
+    sets = full.groupBy("digest").agg(F.min(F.struct("_id", "n_shingles", "signature", "parities")).alias("set"))
     keyed = index_keys(sets.select("set.*")).select("key", "_id")
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # Only documents that share a key go on; most share none.
     open_keys = saved(keyed.join(shared, "key").select("key", "_id", "n"))
     company = open_keys.groupBy("_id").agg(F.sum("n").alias("company"))
     signatures = saved(sets.select("set.*").join(company, "_id"))
-    groups = signatures.select("_id", "company", F.col("_id").alias("group"))
-    links: DataFrame | None = None
-    for turn in range(LEADER_ROUNDS + 1):
-        grouped = open_keys.select("key", "_id").join(groups, "_id")
-        undecided = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-        grouped = saved(grouped.join(undecided, "key"))
-        if turn < LEADER_ROUNDS:
-            order = F.struct((F.lit(0) if turn else -F.col("company")).alias("c"), F.xxhash64(F.lit(turn), "_id").alias("o"), "_id", "group")
-            leaders = grouped.groupBy("key").agg(F.min(order).alias("leader"))
-            led = grouped.join(leaders, "key").where("leader._id != _id and leader.group != group")
-            pairs = led.groupBy("_id").agg(F.min("leader").alias("leader")).select(F.col("_id").alias("a"), F.col("leader._id").alias("b"))
-        else:
-            pairs = open_pairs(docs, saved(grouped.select("_id", "group").distinct()), width, percent)
-        x, y = (signatures.select(F.col("_id").alias(k), F.struct("n_shingles", "signature").alias(v)) for k, v in (("a", "x"), ("b", "y")))
-        pairs = saved(pairs.join(x, "a").join(y, "b").where(may_be_similar(percent)).select("a", "b"))
-        if pairs.isEmpty():
-            if turn == LEADER_ROUNDS:
-                break
-            continue
-        found = saved(similar(pairs, docs, width, percent))
-        links = found if links is None else links.union(found)
-        groups = saved(signatures.select("_id", "company").join(connected(links), "_id", "left").withColumn("group", F.coalesce("group", "_id")))
+
+    leader = F.min(F.struct((-F.col("company")).alias("c"), F.xxhash64("_id").alias("o"), "_id")).alias("leader")
+    by_key = open_keys.select("key", "_id").join(signatures.select("_id", "company"), "_id")
+    led = by_key.join(by_key.groupBy("key").agg(leader), "key").where("leader._id != _id")
+    pairs = led.groupBy("_id").agg(F.min("leader").alias("leader")).select(F.col("_id").alias("a"), F.col("leader._id").alias("b"))
+    x, y = (signatures.select(F.col("_id").alias(k), F.struct("n_shingles", "signature").alias(v)) for k, v in (("a", "x"), ("b", "y")))
+    pairs = saved(pairs.join(x, "a").join(y, "b").where(may_be_similar(percent)).select("a", "b"))
+    links = saved(similar(pairs, docs, width, percent))
+    groups = grouped(signatures, links)
+
+    members = open_keys.select("key", "_id").join(groups, "_id")
+    undecided = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    left = members.join(undecided, "key", "left_semi").select("_id").distinct()
+    rarest = saved(rarest_shingles(docs, saved(signatures.select("_id", "n_shingles", "parities").join(left, "_id")), width, percent))
+    for candidates in (pairs_with_leaders, pairs_between_groups):
+        pairs = saved(candidates(rarest.join(groups, "_id"), percent))
+        if not pairs.isEmpty():
+            links = links.union(saved(similar(pairs, docs, width, percent)))
+            groups = grouped(signatures, links)
     of_sets = sets.join(groups, F.col("set._id") == F.col("_id"), "left").select("digest", F.coalesce("group", "set._id").alias("component_id"))
     return (
         every.join(of_sets, "digest", "left")
