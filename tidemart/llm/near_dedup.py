@@ -159,9 +159,15 @@ def pairs_with_leaders(rarest: DataFrame, percent: int) -> DataFrame:
 
 
 def pairs_between_groups(rarest: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) from different groups that can be similar."""
-    x, y = rarest.alias("x"), rarest.alias("y")
-    other = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") < F.col("y.group"))
+    """All pairs (a, b) from different groups that can be similar.
+
+    Those of a shingle's largest group are met by the others only, not by each other.
+    """
+    sizes = rarest.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("shingle").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups"))
+    rows = saved(rarest.join(largest.where("groups > 1"), "shingle"))
+    x, y = rows.where("group != largest").alias("x"), rows.alias("y")
+    other = (F.col("x.shingle") == F.col("y.shingle")) & F.expr("y.group = y.largest or x.group < y.group")
     return x.join(y, other & can_be_similar(percent)).select(F.col("x._id").alias("a"), F.col("y._id").alias("b")).distinct()
 
 
