@@ -11,10 +11,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import bpe, exact_dedup, html_text, line_dedup, mixing, near_dedup, quality, token_files, toxicity, warc
+from tidemart.llm import (
+    alignment,
+    bpe,
+    exact_dedup,
+    html_text,
+    line_dedup,
+    mixing,
+    near_dedup,
+    pieces,
+    quality,
+    token_files,
+    toxicity,
+    warc,
+)
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+PIECES_MODEL = "piece_bpe_32k.model"
 TOXICITY_CATEGORIES = ("low_quality", "toxic")
 
 
@@ -93,3 +107,24 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the long line runs that an earlier document, or an earlier place in it, holds."""
     return line_dedup.without_repeated_lines(table(spark, data_dir, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of SentencePiece tokens, and digests of their ids and of the text they decode to."""
+    model = vocabulary(PIECES_MODEL)
+    tokens = pieces.encoded(table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    summed = tokens.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        "token_ids",
+    )
+    return pieces.decoded(summed, model).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its linked pairs are in all of them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = alignment.aligned(docs, vocabulary(BYTE_LEVEL_TOKENIZER), vocabulary(PIECES_MODEL))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")

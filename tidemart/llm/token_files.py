@@ -14,6 +14,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemart.llm.bpe import encode_words, small_parts
+from tidemart.llm.bpe import CHUNKS, REMEMBERED, small_parts
 from tidemart.llm.common import saved
 from tidemart.llm.shared_files import new_file, new_folder, open_file
 
@@ -30,6 +31,8 @@ SEEK_FRAME, SEEK_FOOTER = 0x184D2A5E, 0x8F92EAB1
 WITH_CHECKSUMS = 0x80
 #: A frame is closed when its token ids take this many bytes.
 FRAME_BYTES = 1 << 20
+#: Words that go through the tokenizer as one text.
+JOINED = 1000
 FRAMES = "file string, part int, frame int, first_doc long, last_doc long, start long, n_tokens long"
 
 
@@ -72,26 +75,60 @@ class FrameReader:
         return content
 
 
-@lru_cache(1)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
+class WordTokenizer:
+    """A byte-level tokenizer that encodes each distinct word of its texts once.
 
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return tokenizer, {}
+    The tokenizer must split at words like ``bpe.CHUNKS``, as byte-level ones do.
+    Special tokens are neither added nor recognised.
+    """
 
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        #: The number of bytes of each token; its name has a character for each.
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.sizes[i] = len(token)
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, new: list[str]) -> None:
+        """Adds the ids of new words to ``known``.
+
+        Words that begin with a space stay apart when they are joined, so many go
+        through the tokenizer as one text; the tokens' sizes tell where each ends.
+        """
+        new.sort(key=lambda w: w[0] == " " and len(w) > 1)
+        alone = sum(not (w[0] == " " and len(w) > 1) for w in new)
+        joined = [*new[:alone], *("".join(new[at : at + JOINED]) for at in range(alone, len(new), JOINED))]
+        ids = [found.ids for found in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(ids), "<u4", sum(map(len, ids)))
+        bounds = np.cumsum([0, *(len(w.encode()) for w in new)])
+        ends = np.concatenate([[0], np.cumsum(self.sizes[flat])])
+        cuts = 4 * np.searchsorted(ends, bounds)
+        data = flat.tobytes()
+        self.known.update(zip(new, (data[a:b] for a, b in pairwise(cuts.tolist())), strict=True))
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        split = [CHUNKS.findall(text) for text in texts]
+        self.learn(list(set(chain.from_iterable(split)) - self.known.keys()))
+        return (b"".join(map(self.known.__getitem__, words)) for words in split)
 
-def token_ids(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[tuple[int, bytes]]:
-    """Document id and token ids of each row; every distinct word goes through the tokenizer once."""
-    tokenizer, known = _tokenizer(definition)
 
-    def learn(words: list[str]) -> None:
-        for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+@lru_cache(1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    return WordTokenizer(definition)
+
 
+def token_ids(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[tuple[int, bytes]]:
+    """Document id and token ids of each row."""
     for part in small_parts(batches, "text"):
         texts = [t or "" for t in part.column("text").to_pylist()]
-        yield from zip(part.column("doc_id").to_pylist(), encode_words(texts, known, learn), strict=True)
+        yield from zip(part.column("doc_id").to_pylist(), word_tokenizer(definition).encode(texts), strict=True)
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int = 0, folder: str | None = None) -> DataFrame:
@@ -99,8 +136,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int = 0, folder:
 
     Columns: ``file``, ``part`` (the file's place in the order), ``frame``, the first
     and last doc_id, ``start`` (token ids in all frames before) and ``n_tokens``.
-    ``end_id`` ends each document; a null or empty text has that id alone.  The
-    tokenizer must split at words like ``bpe.CHUNKS``, as byte-level ones do.
+    ``end_id`` ends each document; a null or empty text has that id alone.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = f.read()
