@@ -30,7 +30,7 @@ MARK = "▁"  # stands for a space in pieces
 #: Parts of a text that pieces don't cross: a line feed, or a run without spaces and the spaces before it.
 CHUNKS = re.compile(r"\n| *[^ \n]+| +")
 #: Encoded chunks and judged pairs that a task remembers; neither changes a result.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 
 codecs.register_error("each_byte", lambda e: ("�", e.start + 1))
 
@@ -195,10 +195,10 @@ def decoded(tokens: DataFrame, model_path: str) -> DataFrame:
     no UTF-8 give one U+FFFD each; null ids give an empty text.
     """
     with open(model_path, "rb") as f:
-        model = f.read()
+        meanings = encoder(f.read()).bytes
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        meaning = pa.array(encoder(model).bytes, pa.large_binary())
+        meaning = pa.array(meanings, pa.large_binary())
         for batch in batches:
             ids = pa.chunked_array([batch.column("token_ids")]).combine_chunks().fill_null([])
             each = meaning.take(ids.flatten())
