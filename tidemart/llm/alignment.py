@@ -27,7 +27,9 @@ from tidemart.llm.token_files import word_tokenizer
 from tidemart.sinks.tables import stage, workspace
 
 #: Token ids that a task lines up at a time, besides a longer text.
-TOKENS_AT_ONCE = 1 << 20
+TOKENS_AT_ONCE = 1 << 18
+#: Bytes of text that a task encodes at a time, besides a longer text.
+PIECE = 1 << 20
 #: Vectors that one task adds up.
 FAN_IN = 16
 LEVEL_STEP = 0x9E3779B97F4A7C15
@@ -189,7 +191,7 @@ def aligned(docs: DataFrame, byte_level_path: str, pieces_path: str, text_col: s
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, pieces = word_tokenizer(definition), encoder(model)
-        for part in small_parts(batches, text_col):
+        for part in small_parts(batches, text_col, PIECE):
             texts = [" " + t if t and "▁" not in t else "" for t in part.column(text_col).to_pylist()]
             ids = [*words.encode(texts)], [pieces.encode(t[1:]) for t in texts]
             yield part.drop_columns([text_col]).append_column("a_ids", _lists(ids[0])).append_column("b_ids", _lists(ids[1]))

@@ -137,13 +137,13 @@ def _replay(ranks: bytes) -> MergeReplay:
     return MergeReplay(parsed_ranks(ranks))
 
 
-def small_parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches in parts of about ``PIECE`` bytes of ``column``, with one row at least."""
+def small_parts(batches: Iterator[pa.RecordBatch], column: str, piece: int = PIECE) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``piece`` bytes of ``column``, with one row at least."""
     for batch in batches:
         sizes = np.cumsum([0 if v is None else v for v in pc.binary_length(batch.column(column)).to_pylist()])
         at = 0
         while at < len(sizes):
-            last = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + PIECE, "right")))
+            last = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + piece, "right")))
             yield batch.slice(at, last - at)
             at = last
 

@@ -30,7 +30,7 @@ MARK = "▁"  # stands for a space in pieces
 #: Parts of a text that pieces don't cross: a line feed, or a run without spaces and the spaces before it.
 CHUNKS = re.compile(r"\n| *[^ \n]+| +")
 #: Encoded chunks and judged pairs that a task remembers; neither changes a result.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 codecs.register_error("each_byte", lambda e: ("�", e.start + 1))
 
