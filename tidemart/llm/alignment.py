@@ -26,9 +26,7 @@ from tidemart.llm.text_arrays import mixed_bits
 from tidemart.llm.token_files import word_tokenizer
 from tidemart.sinks.tables import stage, workspace
 
-#: Token ids that a task lines up at a time, besides a longer text.
-TOKENS_AT_ONCE = 1 << 18
-#: Bytes of text that a task encodes at a time, besides a longer text.
+#: Bytes of texts or ids that a task works on at a time, besides a longer text.
 PIECE = 1 << 20
 #: Vectors that one task adds up.
 FAN_IN = 16
@@ -75,6 +73,11 @@ class PairPlaces:
         return np.where(known, places, -1)
 
 
+def id_type(sizes: tuple[np.ndarray, np.ndarray]) -> np.dtype:
+    """How ids are stored between the passes: with 16 bits if both vocabularies allow it."""
+    return np.dtype("<u2" if max(map(len, sizes)) <= 1 << 16 else "<u4")
+
+
 class Lined:
     """The tokens of a run of documents, lined up.
 
@@ -83,10 +86,14 @@ class Lined:
     """
 
     def __init__(self, batch: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]):
-        lists = [batch.column(name) for name in ("a_ids", "b_ids")]
-        self.ids = [np.asarray(x.flatten()).astype(np.int64) for x in lists]
-        #: Per side, where each document starts among the ids, with the end last.
-        self.offsets = [np.cumsum([0, *x.value_lengths().to_pylist()]) for x in lists]
+        kind, self.ids, self.offsets = id_type(sizes), [], []
+        for name in ("a_ids", "b_ids"):
+            ids = batch.column(name)
+            bounds = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset : ids.offset + len(ids) + 1]
+            data = memoryview(ids.buffers()[2] or b"")[bounds[0] : bounds[-1]]
+            self.ids.append(np.frombuffer(data, kind).astype(np.int64))
+            #: Per side, where each document starts among the ids, with the end last.
+            self.offsets.append((bounds.astype(np.int64) - bounds[0]) // kind.itemsize)
         ends = [np.cumsum(size[ids]) for size, ids in zip(sizes, self.ids, strict=True)]
         cuts = np.zeros((2, int(ends[0][-1]) + 1 if len(ends[0]) else 1), bool)
         for side in (0, 1):
@@ -111,28 +118,13 @@ class Lined:
         return [str(data[a : max(a, b - 1)], "ascii") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
-def few_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in parts of about ``TOKENS_AT_ONCE`` ids, with one row at least."""
-    for batch in batches:
-        sizes, at = np.cumsum(batch.column("a_ids").value_lengths().to_pylist()), 0
-        while at < len(sizes):
-            last = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + TOKENS_AT_ONCE, "right")))
-            yield batch.slice(at, last - at)
-            at = last
-
-
-def _lists(ids: list[bytes]) -> pa.ListArray:
-    bounds = np.cumsum([0, *map(len, ids)]) // 4
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-
-
 def pair_counts(tokens: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> tuple[PairPlaces, np.ndarray]:
     """The places of all linked pairs of ``tokens`` (a_ids, b_ids), and how often each pair is linked."""
     spark = tokens.sparkSession
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for part in few_tokens(batches):
+        for part in small_parts(batches, "a_ids", PIECE):
             found = pa.array(Lined(part, sizes).pairs).value_counts()
             pairs, into = np.unique(np.concatenate([pairs, found.field(0)]), return_inverse=True)
             times = np.bincount(into, np.concatenate([times, found.field(1)]), len(pairs)).astype(np.int64)
@@ -193,11 +185,13 @@ def aligned(docs: DataFrame, byte_level_path: str, pieces_path: str, text_col: s
         words, pieces = word_tokenizer(definition), encoder(model)
         for part in small_parts(batches, text_col, PIECE):
             texts = [" " + t if t and "▁" not in t else "" for t in part.column(text_col).to_pylist()]
-            ids = [*words.encode(texts)], [pieces.encode(t[1:]) for t in texts]
-            yield part.drop_columns([text_col]).append_column("a_ids", _lists(ids[0])).append_column("b_ids", _lists(ids[1]))
+            part = part.drop_columns([text_col])
+            for name, ids in (("a_ids", words.encode(texts)), ("b_ids", (pieces.encode(t[1:]) for t in texts))):
+                part = part.append_column(name, pa.array([np.frombuffer(x, "<u4").astype(kind).tobytes() for x in ids], pa.binary()))
+            yield part
 
     docs = docs.drop("a_ids", "b_ids", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
-    none = F.array().cast("array<int>")
+    none, kind = F.lit(b""), id_type(sizes)
     tokens = docs.mapInArrow(tokenized, docs.drop(text_col).withColumns({"a_ids": none, "b_ids": none}).schema)
     tokens = stage(spark, tokens, workspace(spark, "alignment"))
     places, counts = pair_counts(tokens, sizes)
@@ -208,7 +202,7 @@ def aligned(docs: DataFrame, byte_level_path: str, pieces_path: str, text_col: s
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = pa.array([f"{i}{mark}" for i in range(max(map(len, sizes))) for mark in ",|;"], pa.large_string())
-        for part in few_tokens(batches):
+        for part in small_parts(batches, "a_ids", PIECE):
             lined = Lined(part, sizes)
             found = places.find(lined.pairs)
 

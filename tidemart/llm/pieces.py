@@ -35,6 +35,11 @@ REMEMBERED = 200_000
 codecs.register_error("each_byte", lambda e: ("�", e.start + 1))
 
 
+def text_of(data: memoryview) -> str:
+    """Decoded bytes without the space that encoding puts before a text; U+FFFD for each byte that is no UTF-8."""
+    return str(data[data[:1] == b" " :], "utf-8", "each_byte")
+
+
 class Followers(dict):
     """Per piece, whether each other piece can follow it: merged anew, the two stay as they are."""
 
@@ -205,7 +210,7 @@ def decoded(tokens: DataFrame, model_path: str) -> DataFrame:
             starts = np.frombuffer(each.buffers()[1], np.int64, len(each) + 1)
             data = memoryview(each.buffers()[2] or b"")
             ends = starts[np.cumsum([0, *ids.value_lengths().to_pylist()])].tolist()
-            texts = [str(data[a + (data[a : a + 1] == b" ") : b], "utf-8", "each_byte") for a, b in pairwise(ends)]
+            texts = [text_of(data[a:b]) for a, b in pairwise(ends)]
             yield batch.drop_columns(["token_ids"]).append_column("decoded", pa.array(texts, pa.string()))
 
     return tokens.mapInArrow(decode, tokens.drop("token_ids", "decoded").withColumn("decoded", F.lit("")).schema)
