@@ -14,9 +14,9 @@ def _plan(df) -> str:
 def test_mart_plan_stays_in_the_jvm(spark, small_dir):
     plan = _plan(marts.daily_sales_by_region(spark, small_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    # deduplication and the mart both aggregate partially before their shuffles
+    # deduplication limits each key's rows, and the mart aggregates, before the shuffle
     assert plan.count("Exchange") >= 2
-    assert "partial_max" in plan and "partial_sum" in plan
+    assert plan.count("WindowGroupLimit") >= 2 and "partial_sum" in plan
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
