@@ -5,7 +5,7 @@ import os
 import pytest
 
 from oracle import assert_same
-from tidemart.plans import catalog, history, intake, marts, runs, serving, sql
+from tidemart.plans import catalog, history, insights, intake, marts, named_tables, retractions, runs, serving, sql
 
 CASES = {
     "parse_sales_csv": (intake.parse_sales_csv, sql.PARSE_SALES_CSV_SQL),
@@ -61,6 +61,15 @@ CASES = {
     "full_refresh_run": (runs.full_refresh_run, sql.FULL_REFRESH_RUN_SQL),
     "mart_health_check": (runs.mart_health_check, sql.MART_HEALTH_CHECK_SQL),
     "payment_mix_by_region": (marts.payment_mix_by_region, sql.PAYMENT_MIX_BY_REGION_SQL),
+    "monthly_sales_cube": (insights.monthly_sales_cube, sql.MONTHLY_SALES_CUBE_SQL),
+    "revenue_restatement_by_month": (insights.revenue_restatement_by_month, sql.REVENUE_RESTATEMENT_BY_MONTH_SQL),
+    "products_bought_together": (insights.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "standardize_sales_dimensions": (insights.standardize_sales_dimensions, sql.STANDARDIZE_SALES_DIMENSIONS_SQL),
+    "silver_quality_trend": (insights.silver_quality_trend, sql.SILVER_QUALITY_TREND_SQL),
+    "customer_repeat_purchases": (insights.customer_repeat_purchases, sql.CUSTOMER_REPEAT_PURCHASES_SQL),
+    "customer_cohort_retention": (insights.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION_SQL),
+    "undo_load": (retractions.undo_load, sql.UNDO_LOAD_SQL),
+    "catalog_tables_run": (named_tables.catalog_tables_run, sql.CATALOG_TABLES_RUN_SQL),
 }
 
 

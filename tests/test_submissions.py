@@ -49,3 +49,23 @@ def test_record_contract_examples(spark):
     assert got[5].reasons == ["payload"]
     assert got[6].reasons == ["discount_pct"]
     assert got[7].reasons == ["region"]
+
+
+def test_one_object_means_one(spark):
+    """Bodies made up for this test."""
+    whole = '{"region": "East", "unit_price": 2.5}'
+    bodies = {
+        whole: True, f" {whole}\n": True, "{}": True, whole + " trailing": False, whole + whole: False, f"{whole}, {whole}": False,
+        whole + "]": False, whole + "}": False, f"[{whole}]": False, "null": False, "": False, whole[:-1]: False, whole[:9]: False,
+        '{"region": "East", "region": "West"}': False,
+    }
+    df = spark.createDataFrame([(i, body) for i, body in enumerate(bodies)], "record_id long, payload string")
+    found = {r.record_id: r for r in parse_payloads(df).collect()}
+    assert [found[i].is_object for i in range(len(bodies))] == list(bodies.values())
+    assert (found[0].region, found[0].unit_price) == ("East", 2.5) and found[3].region is None
+
+
+def test_endless_amounts_are_null(spark):
+    df = spark.createDataFrame([(1, '{"unit_price": 1e400, "total_amount": 1e300}')], "record_id long, payload string")
+    found = parse_payloads(df).first()
+    assert found.unit_price is None and found.total_amount == 1e300

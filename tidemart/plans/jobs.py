@@ -13,6 +13,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,6 +128,11 @@ class Warehouse:
     def quarantine(self) -> str:
         return self.path("quarantine_sales")
 
+    @property
+    def replacements(self) -> str:
+        """Log of the partition replacements that were begun and done."""
+        return self.path("replacements")
+
     def scratch(self, name: str) -> str:
         return self.path(f"_scratch/{name}-{uuid.uuid4().hex[:8]}")
 
@@ -232,6 +238,7 @@ def upsert_partitioned(
     deduplicated: bool = False,
     small: bool = False,
     before_write: Callable[[list], None] | None = None,
+    log: str | None = None,
 ) -> list:
     """Upsert ``new_rows`` into a partitioned table, rewriting only touched partitions.
 
@@ -241,7 +248,8 @@ def upsert_partitioned(
     new row always wins.  Partitions left without rows are overwritten empty.
     Returns the touched partition values, which ``before_write`` also gets before
     a stored row changes.  ``deduplicated`` says the new rows already hold one row
-    per key.
+    per key.  With a ``log`` a replacement that is stopped halfway can be finished
+    (``tables.finish_replacements``).
     """
     if target is None:
         target = tables.read_or_none(spark, path, schema)
@@ -272,6 +280,10 @@ def upsert_partitioned(
         winners = new_rows.select(*schema.fieldNames())
     kept = part_rows.join(nk, _key_match(part_rows, nk, keys), "left_anti")
     merged = kept.unionByName(winners.select(*schema.fieldNames()))
+    if log is not None:
+        told = None if before_write is None else partial(before_write, touched)
+        tables.replace_recorded(spark, merged, scratch, path, log, partition_col, touched, sort_by, told)
+        return touched
     staged = tables.stage(spark, merged, scratch, schema)
     if before_write is not None:
         before_write(touched)
@@ -342,9 +354,10 @@ def merge_into_silver(spark: SparkSession, wh: Warehouse, winners: DataFrame, lo
         if load is not None:
             tables.append(spark.createDataFrame([(d,) for d in dates], TOUCHED_SCHEMA), log)
 
+    tables.finish_replacements(spark, wh.replacements)
     touched = upsert_partitioned(
         spark, wh.silver, winners, ["transaction_id"], "event_date", SILVER_SCHEMA,
-        wh.scratch("silver_merge"), order=version_order, deduplicated=True, before_write=remember,
+        wh.scratch("silver_merge"), order=version_order, deduplicated=True, before_write=remember, log=wh.replacements,
     )
     stored = tables.read_or_none(spark, log, TOUCHED_SCHEMA) if load is not None else None
     return touched if stored is None else list({*touched, *tables.distinct_values(stored, "event_date")})
@@ -427,5 +440,17 @@ def refresh_sales_marts_for_dates(spark: SparkSession, wh: Warehouse, dates: lis
         )
 
 
+def refresh_margins_for_dates(spark: SparkSession, wh: Warehouse, dates: list) -> None:
+    """Enriches the silver sales of ``dates`` again and recomputes their margins; dates left without sales are emptied."""
+    if not dates:
+        return
+    silver = tables.read_partitions(spark, wh.silver, "event_date", dates, SILVER_SCHEMA)
+    enriched = marts.enrich(silver, tables.read(spark, wh.products, PRODUCTS_SCHEMA))
+    tables.replace_partitions(enriched.select(*ENRICHED_SCHEMA.fieldNames()), wh.enriched, "event_date", cleared=dates)
+    found = tables.read_partitions(spark, wh.enriched, "event_date", dates, ENRICHED_SCHEMA)
+    margins = marts.margin_by_category(marts.valid_active_sales(found)).select(*MARGIN_SCHEMA.fieldNames())
+    tables.replace_partitions(margins, wh.margin_mart, "event_date", cleared=dates, sort_by=("event_date", "category"), small=True)
+
+
 def read_mart(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return tables.read(spark, path, schema)

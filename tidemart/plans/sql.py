@@ -811,3 +811,117 @@ MART_HEALTH_CHECK_SQL = r"""
 SELECT * FROM (VALUES ('daily_sales_by_region', true, 'ok'), ('daily_sales_by_category', true, 'ok'),
                       ('daily_margin_by_category', true, 'ok')) AS t(mart, readable, status)
 """
+
+_VALID_CTE = SILVER_SALES_CTE + r""", valid AS (
+  SELECT *, trim(customer_id, ' ') AS customer, TRY_CAST(round(total_amount * 100) AS BIGINT) AS cents,
+         CAST(date_trunc('month', event_date) AS DATE) AS month
+  FROM silver WHERE _is_valid
+)"""
+
+MONTHLY_SALES_CUBE_SQL = _VALID_CTE + r"""
+SELECT month, region, category, grouping(month) = 1 AS all_months, grouping(region) = 1 AS all_regions,
+       grouping(category) = 1 AS all_categories, sum(cents) / 100.0 AS revenue, count(*) AS transactions,
+       CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT customer) AS customers
+FROM valid GROUP BY CUBE (month, region, category)
+"""
+
+# Every known date's state is built anew from the versions that had arrived by then.
+REVENUE_RESTATEMENT_BY_MONTH_SQL = SILVER_SALES_CTE + r""", known AS (
+  SELECT CAST(unnest(generate_series(DATE '2024-02-01', DATE '2025-04-01', INTERVAL 1 MONTH)) AS DATE) AS known_on
+), states AS (
+  SELECT k.known_on, v.*, row_number() OVER (
+    PARTITION BY k.known_on, v.transaction_id
+    ORDER BY arrived_at DESC, staged_first DESC, rn) AS nth
+  FROM known k JOIN ranked v ON v.arrived_at < CAST(k.known_on AS TIMESTAMP) AT TIME ZONE 'UTC'
+), sums AS (
+  SELECT known_on,
+         CASE WHEN regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(date_trunc('month', TRY_CAST(event_date AS DATE)) AS DATE) END AS sale_month,
+         sum(TRY_CAST(round(total_amount * 100) AS BIGINT)) AS cents, count(*) AS transactions
+  FROM states
+  WHERE nth = 1 AND trim(customer_id, ' ') <> '' AND total_amount > 0 AND NOT isnan(total_amount) AND NOT isinf(total_amount)
+  GROUP BY ALL
+)
+SELECT s.known_on, s.sale_month, s.cents / 100.0 AS revenue, s.transactions, (s.cents - coalesce(p.cents, 0)) / 100.0 AS change
+FROM sums s LEFT JOIN sums p
+  ON p.sale_month IS NOT DISTINCT FROM s.sale_month AND p.known_on = CAST(s.known_on - INTERVAL 1 MONTH AS DATE)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _VALID_CTE + r""", items AS (
+  SELECT DISTINCT customer, event_date, product_id FROM valid WHERE event_date IS NOT NULL AND product_id IS NOT NULL
+), each_one AS (SELECT product_id, count(*) AS n FROM items GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets_both, any_value(x.n) AS baskets_a,
+       any_value(y.n) AS baskets_b,
+       count(*) * (SELECT count(*) FROM (SELECT DISTINCT customer, event_date FROM items))
+         / (CAST(any_value(x.n) AS DOUBLE) * any_value(y.n)) AS lift
+FROM items a JOIN items b ON a.customer = b.customer AND a.event_date = b.event_date AND a.product_id < b.product_id
+JOIN each_one x ON x.product_id = a.product_id JOIN each_one y ON y.product_id = b.product_id
+GROUP BY a.product_id, b.product_id
+"""
+
+STANDARDIZE_SALES_DIMENSIONS_SQL = SILVER_SALES_CTE + r""", spelled AS (
+  SELECT lower(trim(category, ' ')) AS match, trim(category, ' ') AS spelling, count(*) AS n
+  FROM silver WHERE trim(category, ' ') <> '' GROUP BY ALL
+), usual AS (
+  SELECT match, spelling FROM spelled QUALIFY row_number() OVER (PARTITION BY match ORDER BY n DESC, spelling) = 1
+), found AS (
+  SELECT transaction_id,
+         list_extract(list_filter(['North', 'South', 'East', 'West', 'Central'], lambda x: lower(x) = lower(trim(region, ' '))), 1) AS region,
+         u.spelling AS category,
+         list_extract(list_filter(['Credit Card', 'Debit Card', 'Cash', 'Online Transfer'],
+                                  lambda x: lower(x) = lower(trim(payment_method, ' '))), 1) AS payment_method
+  FROM silver s LEFT JOIN usual u ON u.match = lower(trim(s.category, ' '))
+)
+SELECT *, list_filter([CASE WHEN region IS NULL THEN 'region' END, CASE WHEN category IS NULL THEN 'category' END,
+                       CASE WHEN payment_method IS NULL THEN 'payment_method' END], lambda x: x IS NOT NULL) AS unknown
+FROM found
+"""
+
+SILVER_QUALITY_TREND_SQL = SILVER_SALES_CTE.replace("source_file AS _source_file", "source_file AS _source_file, arrived_at") + r"""
+SELECT CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS ingestion_date, count(*) AS rows,
+       avg(CAST(customer_id IS NULL OR trim(customer_id, ' ') = '' AS INTEGER)) AS blank_customer_share,
+       avg(CAST(total_amount IS NULL OR isnan(total_amount) OR isinf(total_amount) OR total_amount <= 0 AS INTEGER)) AS bad_amount_share,
+       avg(CAST(NOT _is_valid AS INTEGER)) AS invalid_share
+FROM silver GROUP BY ALL
+"""
+
+CUSTOMER_REPEAT_PURCHASES_SQL = _VALID_CTE + r""", counted AS (
+  SELECT *, count(*) OVER (PARTITION BY month, customer) > 1 AS again FROM valid WHERE month IS NOT NULL
+)
+SELECT month, count(DISTINCT customer) AS customers, count(DISTINCT customer) FILTER (again) AS repeat_customers,
+       sum(cents) / 100.0 AS revenue, coalesce(sum(cents) FILTER (again), 0) / 100.0 AS repeat_revenue,
+       coalesce(sum(cents) FILTER (again), 0) / CAST(sum(cents) AS DOUBLE) AS repeat_share
+FROM counted GROUP BY month
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = _VALID_CTE + r""", cohorts AS (
+  SELECT customer, min(month) AS cohort_month FROM valid WHERE month IS NOT NULL GROUP BY customer
+), sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, v.month) AS INTEGER) AS months_since,
+       count(DISTINCT v.customer) AS customers, any_value(s.cohort_size) AS cohort_size,
+       count(DISTINCT v.customer) / CAST(any_value(s.cohort_size) AS DOUBLE) AS retention, sum(v.cents) / 100.0 AS revenue
+FROM valid v JOIN cohorts c ON c.customer = v.customer JOIN sizes s ON s.cohort_month = c.cohort_month
+WHERE v.month IS NOT NULL GROUP BY ALL
+"""
+
+# As if the files of the faulty load, September 2024, had never come.
+UNDO_LOAD_SQL = SILVER_SALES_CTE.replace(
+    "FROM txn_file_rows",
+    "FROM txn_file_rows WHERE NOT (landed_at >= TIMESTAMPTZ '2024-09-01 00:00:00+00' AND landed_at < TIMESTAMPTZ '2024-10-01 00:00:00+00')",
+) + f"SELECT {_BUSINESS} FROM silver"
+
+CATALOG_TABLES_RUN_SQL = _TWO_STATES + "," + ",".join(_mart_cte(kind, state) for kind in ("region", "category") for state in ("all", "mid")) + r"""
+, region_mart AS (
+  SELECT * FROM region_mart_all UNION ALL
+  SELECT * FROM region_mart_mid m WHERE NOT EXISTS (
+    SELECT 1 FROM region_mart_all a WHERE a.event_date IS NOT DISTINCT FROM m.event_date AND a.region IS NOT DISTINCT FROM m.region)
+), category_mart AS (
+  SELECT * FROM category_mart_all UNION ALL
+  SELECT * FROM category_mart_mid m WHERE NOT EXISTS (
+    SELECT 1 FROM category_mart_all a WHERE a.event_date IS NOT DISTINCT FROM m.event_date AND a.category IS NOT DISTINCT FROM m.category)
+)
+SELECT 'gold_daily_sales_by_region' AS table_name, event_date, region AS group_value, total_revenue, total_transactions, total_units,
+       avg_discount_pct AS average FROM region_mart
+UNION ALL
+SELECT 'gold_daily_sales_by_category', event_date, category, total_revenue, total_transactions, total_units, avg_unit_price FROM category_mart
+"""

@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -246,6 +246,48 @@ def write_partitions(
     return observed_rows(obs), written
 
 
+REPLACEMENTS = "id string, staged string, target string, partition_col string, cleared array<string>, done boolean"
+
+
+def replace_recorded(
+    spark: SparkSession, rows: DataFrame, scratch: str, target: str, log: str, partition_col: str | None = None,
+    cleared: Iterable = (), sort_by: Sequence[str] = (), before_write: Callable[[], None] | None = None,
+) -> None:
+    """Replaces partitions of ``target``, or all of it, so that a stop halfway loses nothing.
+
+    Spark deletes old files before it moves the new ones in.  So the new rows are
+    first written to ``scratch`` and the replacement is entered in ``log``; after a
+    stop, ``finish_replacements`` does it again from there.  ``rows`` may read ``target``.
+    """
+    staged = stage(spark, rows, scratch)
+    if before_write is not None:
+        before_write()
+    entry = (uuid.uuid4().hex, scratch, target, partition_col, [_partition_text(v) for v in cleared])
+    append(spark.createDataFrame([(*entry, False)], REPLACEMENTS), log)
+    _replace(staged, target, partition_col, entry[4], sort_by)
+    append(spark.createDataFrame([(*entry, True)], REPLACEMENTS), log)
+    drop_staged(spark, scratch)
+
+
+def _replace(staged: DataFrame, target: str, partition_col: str | None, cleared: Iterable, sort_by: Sequence[str] = ()) -> None:
+    if partition_col is None:
+        overwrite(staged, target)
+    else:
+        replace_partitions(staged, target, partition_col, cleared=cleared, sort_by=sort_by)
+
+
+def finish_replacements(spark: SparkSession, log: str) -> int:
+    """Does the replacements again that ``log`` holds as begun but not as done; returns their number."""
+    entries = read_or_none(spark, log)
+    if entries is None:
+        return 0
+    open_ones = entries.groupBy("id").agg(F.max("done").alias("done"), *(F.first(c).alias(c) for c in ("staged", "target", "partition_col", "cleared"))).where("not done").collect()
+    for e in open_ones:
+        _replace(read(spark, e.staged), e.target, e.partition_col, e.cleared)
+        append(spark.createDataFrame([(e.id, e.staged, e.target, e.partition_col, e.cleared, True)], REPLACEMENTS), log)
+    return len(open_ones)
+
+
 def distinct_values(df: DataFrame, column: str) -> list:
     """Distinct values of a low-cardinality column (such as a partition column) on the driver."""
     return [r[0] for r in df.select(column).distinct().collect()]

@@ -47,6 +47,7 @@ def _typed_field(name: str) -> Column:
         return F.when(d == F.floor(d), d.try_cast("int"))
     if name in MONEY_FIELDS:
         from_number = F.try_variant_get(sub, "$", "double")
+        from_number = F.when(F.abs(from_number) < float("inf"), from_number)  # 1e400 is no amount
         from_text = F.when(full_match(as_text, DECIMAL_TEXT), as_text.try_cast("double"))
         return F.when(_is_number(t), from_number).when(t == "STRING", from_text)
     text = F.when(t == "STRING", as_text)
@@ -59,10 +60,16 @@ def parse_payloads(df: DataFrame, payload: str = "payload", keep: tuple[str, ...
     """One row per submission: ``is_object`` and the 14 typed sale fields.
 
     Each payload is parsed once.  Fields are read by exact name; extra names
-    are ignored; when the body is not one JSON object every field is NULL.
+    are ignored; when the body is not one JSON object every field is NULL.  An
+    object that names a field twice has no certain value for it and is refused too.
     """
-    v = F.try_parse_json(F.col(payload)).alias("_v")
-    parsed = _fenced(df, [*[F.col(k) for k in keep], v])
+    # The parser ignores what follows the first value.  So the body is parsed as the first of two
+    # values of a list, and the second one, a hash of the body, shows that the body ended in between.
+    mark = F.xxhash64(payload)
+    both = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(","), mark.cast("string"), F.lit("]")))
+    pair = _fenced(df, [*[F.col(k) for k in keep], both.alias("_both"), mark.alias("_mark")])
+    single = (F.try_variant_get("_both", "$[1]", "long") == F.col("_mark")) & F.try_variant_get("_both", "$[2]", "variant").isNull()
+    parsed = _fenced(pair, [*[F.col(k) for k in keep], F.when(single, F.try_variant_get("_both", "$[0]", "variant")).alias("_v")])
     is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
     obj = F.when(is_object, F.col("_v"))
     subs = _fenced(
