@@ -364,7 +364,7 @@ def merge_into_silver(spark: SparkSession, wh: Warehouse, winners: DataFrame, lo
 
 
 def read_silver(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return tables.read(spark, wh.silver, SILVER_SCHEMA)
+    return tables.read_or_empty(spark, wh.silver, SILVER_SCHEMA)
 
 
 # ---------------------------------------------------------------- enriched
@@ -378,7 +378,7 @@ def rebuild_enriched(spark: SparkSession, wh: Warehouse) -> int:
 
 
 def read_enriched(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return tables.read(spark, wh.enriched, ENRICHED_SCHEMA)
+    return tables.read_or_empty(spark, wh.enriched, ENRICHED_SCHEMA)
 
 
 # ---------------------------------------------------------------- gold
@@ -453,4 +453,4 @@ def refresh_margins_for_dates(spark: SparkSession, wh: Warehouse, dates: list) -
 
 
 def read_mart(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return tables.read(spark, path, schema)
+    return tables.read_or_empty(spark, path, schema)

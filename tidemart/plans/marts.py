@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,7 +92,7 @@ def forecast_daily_region_revenue(spark: SparkSession, data_dir: str, horizon: i
     mart = marts.sales_by_region(marts.valid_sales(derive.silver(spark, data_dir))).where(F.col("event_date").isNotNull())
     mart = tables.stage(spark, mart, f"{tables.workspace(spark, 'forecast')}/region_mart")
     last_day = mart.agg(F.max("event_date")).collect()[0][0]
-    return forecast(mart, last_day, horizon)
+    return forecast(mart, last_day or dt.date(1970, 1, 1), horizon)  # without sales there is nothing to carry on
 
 
 def daily_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -274,6 +274,7 @@ def resume_interrupted_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_upsert_date_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver stored by event date after monthly loads, with the partition holding each row."""
     wh = _monthly(spark, data_dir, "silver_by_date", refresh_marts=False)
+    tables.ensure(spark, wh.silver)
     silver = jobs.read_silver(spark, wh)
     part = F.regexp_extract(F.col("_metadata.file_path"), r"event_date=([^/]+)/", 1)
     partition_date = F.when(part != tables.NULL_PARTITION, F.try_to_date(part, "yyyy-MM-dd"))

@@ -13,6 +13,7 @@ from tidemart.plans import derive, jobs
 from tidemart.sinks import tables
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+LEAST_FILES = 16
 
 
 def compact_partitions(
@@ -67,22 +68,28 @@ def compact_partitions(
     )
 
 
-def cluster_table(spark: SparkSession, df: DataFrame, path: str, columns: list[str], files: int) -> int:
-    """Write ``df`` clustered on ``columns`` into about ``files`` files."""
-    return tables.overwrite(layout.cluster(df, columns, files), path)
+def cluster_table(spark: SparkSession, source: str, path: str, columns: list[str], schema: T.StructType, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Write the table at ``source`` to ``path``, clustered on ``columns``; returns the rows written.
+
+    Files have about ``target_bytes``, but a small table still gets ``LEAST_FILES``, for readers to skip.
+    """
+    stored = tables.read(spark, source, schema)
+    files = stored.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")).distinct()
+    size = files.agg(F.sum("bytes")).first()[0] or 0
+    return tables.overwrite(layout.cluster(stored, columns, max(LEAST_FILES, math.ceil(size / target_bytes))), path)
 
 
 def cluster_by_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The region mart clustered by (event_date, region); per file: rows and the value range it covers."""
+    """The region mart clustered by (event_date, region); per file: rows and the range of each column."""
     wh = jobs.Warehouse(tables.workspace(spark, "cluster"))
     mart = marts.sales_by_region(marts.valid_sales(derive.silver(spark, data_dir)))
-    cluster_table(spark, mart, wh.region_mart, ["event_date", "region"], 8)
-    stored = jobs.read_mart(spark, wh.region_mart, jobs.REGION_SCHEMA)
+    tables.overwrite(mart, wh.region_mart)
+    clustered = wh.path("clustered_region_mart")
+    cluster_table(spark, wh.region_mart, clustered, ["event_date", "region"], jobs.REGION_SCHEMA)
+    ranges = [f(c).alias(f"{name}_{c}") for c in ("event_date", "region") for f, name in ((F.min, "min"), (F.max, "max"))]
+    stored = jobs.read_mart(spark, clustered, jobs.REGION_SCHEMA)
     return stored.groupBy(F.col("_metadata.file_name").alias("file")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("event_date").alias("min_event_date"),
-        F.max("event_date").alias("max_event_date"),
-        F.sum("total_transactions").alias("transactions"),
+        F.count(F.lit(1)).alias("rows"), *ranges, F.sum("total_transactions").alias("transactions")
     )
 
 

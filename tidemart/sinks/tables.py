@@ -90,6 +90,19 @@ def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = N
         raise
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or no rows when none was written there yet."""
+    found = read_or_none(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
+def ensure(spark: SparkSession, path: str) -> str:
+    """Creates the folder of a table if it is missing; with a given schema it reads as a table without rows."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+    return path
+
+
 def counted(df: DataFrame, name: str, values_of: str | None = None) -> tuple[DataFrame, Observation]:
     """``df`` with an observation of its row count (and of the distinct values of a
     low-cardinality column, such as a partition column), filled by the next action."""
