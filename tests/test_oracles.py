@@ -68,6 +68,7 @@ CASES = {
     "silver_quality_trend": (insights.silver_quality_trend, sql.SILVER_QUALITY_TREND_SQL),
     "customer_repeat_purchases": (insights.customer_repeat_purchases, sql.CUSTOMER_REPEAT_PURCHASES_SQL),
     "customer_cohort_retention": (insights.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION_SQL),
+    "mart_freshness_report": (insights.mart_freshness_report, sql.MART_FRESHNESS_REPORT_SQL),
     "undo_load": (retractions.undo_load, sql.UNDO_LOAD_SQL),
     "catalog_tables_run": (named_tables.catalog_tables_run, sql.CATALOG_TABLES_RUN_SQL),
 }

@@ -25,14 +25,6 @@ def utc_timestamp(value: _dt.datetime | str) -> Column:
     return F.lit(value)
 
 
-def as_utc_datetime(value: _dt.datetime | str) -> _dt.datetime:
-    if isinstance(value, str):
-        value = _dt.datetime.fromisoformat(value)
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=_dt.timezone.utc)
-    return value
-
-
 def month_start(d: Column | str) -> Column:
     d = F.col(d) if isinstance(d, str) else d
     return F.trunc(d, "month")

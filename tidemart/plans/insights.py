@@ -18,9 +18,11 @@ from tidemart.operators.dedup import latest_per_key
 from tidemart.operators.marts import valid_sales
 from tidemart.operators.silver import to_silver_shape, version_order
 from tidemart.plans import derive
+from tidemart.sources import landing
 
 PAYMENT_METHODS = ("Credit Card", "Debit Card", "Cash", "Online Transfer")
 FIRST_KNOWN, LAST_KNOWN = dt.date(2024, 2, 1), dt.date(2025, 4, 1)
+PUBLISHED = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
 #: Products of a basket that one task pairs with the others.
 BASKET_SHARE = 500
 
@@ -184,3 +186,34 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     size = F.first("customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))  # all buy in month 0
     return found.withColumn("cohort_size", size).withColumn("retention", F.col("customers") / F.col("cohort_size"))
+
+
+def freshness(versions: DataFrame, catalog: DataFrame, published: dt.datetime, now: dt.datetime) -> DataFrame:
+    """Per daily mart and date: the latest arrival behind the rows published then, and since when they are out of date.
+
+    A sale that arrived since makes the date stale that it counts towards now, and
+    the date that the version before it counted towards when the marts were published.
+    """
+    active = catalog.groupBy("product_id").agg(F.max("is_active").alias("_active"))
+    parted = versions.withColumn("_late", F.col("_arrived_at") >= utc_timestamp(published))
+    latest = latest_per_key(parted, ["transaction_id", "_late"], version_order()).join(active, "product_id", "left")
+    sums = [F.when(F.col("_is_valid"), F.lit(f"daily_sales_by_{x}")) for x in ("region", "category")]
+    sums.append(F.when(F.col("_is_valid") & F.col("_active"), F.lit("daily_margin_by_category")))
+    state = F.struct("event_date", F.array_compact(F.array(*sums)).alias("marts"))
+    before = F.lag(state).over(Window.partitionBy("transaction_id").orderBy("_late"))
+    both = latest.select("_late", "_arrived_at", state.alias("state"), before.alias("before"))
+    traced = both.select("_late", "_arrived_at", F.explode(F.array_compact(F.array("state", "before"))).alias("state"))
+    counted = traced.select("_late", "_arrived_at", "state.event_date", F.explode("state.marts").alias("mart"))
+    found = counted.groupBy("mart", "event_date").agg(
+        F.max(F.when(~F.col("_late"), F.col("_arrived_at"))).alias("latest_arrival"),
+        F.min(F.when(F.col("_late"), F.col("_arrived_at"))).alias("stale_since"),
+    )
+    seconds = F.unix_seconds(utc_timestamp(now)) - F.unix_micros("stale_since") / 1_000_000
+    return found.withColumn("stale_days", F.greatest(F.lit(0), F.coalesce(F.floor(seconds / 86400), F.lit(0))).cast("int"))
+
+
+def mart_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the marts published from the data before October 2024 have been out of date, per date."""
+    versions = to_silver_shape(derive.bronze_rows(spark, data_dir), utc_timestamp(derive.DEFAULT_RUN_AT))
+    catalog = landing.snapshot(landing.product_snapshots(spark, data_dir), derive.LATEST_SNAPSHOT)
+    return freshness(versions, catalog, PUBLISHED, derive.DEFAULT_RUN_AT)

@@ -11,7 +11,7 @@ from tidemart.operators.dedup import latest_per_key, latest_with_ties
 from tidemart.operators.keys import all_equal
 from tidemart.plans import derive
 from tidemart.sources import landing
-from tidemart.sources.submissions import parse_payloads, receipts
+from tidemart.sources.submissions import parse_payloads
 
 TYPED_LINE_COLUMNS = (*SOURCE_FIELDS, "file_name", "landed_at")
 
@@ -158,7 +158,3 @@ def staged_file_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("last_submitted") >= F.col("last_landed"), "staged").otherwise("file").alias("winner"),
         differ.alias("values_differ"),
     )
-
-
-def staged_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return receipts(derive.staged(spark, data_dir))

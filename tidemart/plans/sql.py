@@ -925,3 +925,27 @@ SELECT 'gold_daily_sales_by_region' AS table_name, event_date, region AS group_v
 UNION ALL
 SELECT 'gold_daily_sales_by_category', event_date, category, total_revenue, total_transactions, total_units, avg_unit_price FROM category_mart
 """
+
+_SALE_DAY = _VALID_DATE.format(x="event_date")
+_COUNTS = "trim(customer_id, ' ') <> '' AND total_amount > 0 AND NOT isnan(total_amount) AND NOT isinf(total_amount)"
+
+MART_FRESHNESS_REPORT_SQL = "WITH " + _silver_ctes("now") + ",\n" + _silver_ctes("then", _Q4) + f""", active AS (
+  SELECT DISTINCT product_id FROM product_snapshots WHERE snapshot_date = DATE '2024-10-01' AND is_active
+), marts AS (SELECT unnest(['daily_sales_by_region', 'daily_sales_by_category', 'daily_margin_by_category']) AS mart
+), old AS (
+  SELECT mart, transaction_id, {_SALE_DAY} AS day, arrived_at FROM ranked_then, marts
+  WHERE rn = 1 AND {_COUNTS} AND (mart <> 'daily_margin_by_category' OR product_id IN (FROM active))
+), late AS (SELECT * FROM ranked_now WHERE rn = 1 AND arrived_at >= TIMESTAMPTZ '{_Q4}'
+), changes AS (
+  SELECT mart, {_SALE_DAY} AS day, arrived_at FROM late, marts
+  WHERE {_COUNTS} AND (mart <> 'daily_margin_by_category' OR product_id IN (FROM active))
+  UNION ALL
+  SELECT o.mart, o.day, l.arrived_at FROM late l JOIN old o ON o.transaction_id IS NOT DISTINCT FROM l.transaction_id
+), found AS (
+  SELECT mart, day, arrived_at AS published, NULL AS changed FROM old
+  UNION ALL SELECT mart, day, NULL, arrived_at FROM changes
+)
+SELECT mart, day AS event_date, max(published) AS latest_arrival, min(changed) AS stale_since,
+       CAST(greatest(0, coalesce(floor((epoch(TIMESTAMPTZ '2025-04-01 00:00:00+00') - epoch(min(changed))) / 86400), 0)) AS INTEGER) AS stale_days
+FROM found GROUP BY mart, day
+"""

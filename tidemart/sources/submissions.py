@@ -118,13 +118,3 @@ def judge_submissions(submissions: DataFrame) -> DataFrame:
 def staged_rows(judged: DataFrame) -> DataFrame:
     """Accepted submissions as typed source rows with ``record_id`` and ``submitted_at``."""
     return judged.where("accepted").select("record_id", *SOURCE_FIELDS, "submitted_at")
-
-
-def receipts(staged: DataFrame) -> DataFrame:
-    """One acknowledgement per staged record."""
-    return staged.select(
-        "record_id",
-        F.lit("accepted").alias("status"),
-        "transaction_id",
-        F.col("submitted_at").alias("staged_at"),
-    )
