@@ -121,6 +121,32 @@ def test_near_duplicate_groups(spark, width):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()} == {i: (len(sets[i]), group[i], group[i] == i) for i in texts}
 
 
+def test_large_cloud_of_near_copies_needs_few_comparisons(spark, monkeypatch):
+    rng, base = np.random.default_rng(1), [f"w{i}" for i in range(120)]
+    texts, places = [], {}
+    for _ in range(900):
+        words = list(base)
+        for at in rng.choice(120, rng.integers(1, 10), replace=False):
+            words[at] = f"v{rng.integers(5000)}"
+        texts.append(" ".join(words))
+    holds = np.zeros((900, 20_000), np.float32)
+    for i, text in enumerate(texts):
+        words = text.split()
+        for pair in set(zip(words, words[1:], strict=False)):
+            holds[i, places.setdefault(pair, len(places))] = 1
+    shared, size = holds @ holds.T, holds.sum(axis=1)
+    linked = 100 * shared >= 80 * (size[:, None] + size - shared)
+    group = np.arange(900)
+    while (group != (least := np.where(linked, group, 900).min(axis=1))).any():
+        group = least
+
+    compared, similar = [], near_dedup.similar
+    monkeypatch.setattr(near_dedup, "similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    found = by_id(near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=2))
+    assert [found[i].component_id for i in range(900)] == group.tolist()
+    assert sum(compared) < 3 * 900 < linked.sum() / 10
+
+
 def test_mix_meets_its_targets(spark):
     rng = np.random.default_rng(3)
     rows = [(i, " ".join(["w"] * int(rng.integers(1, 40))), "abcd"[min(3, i % 7)], None) for i in range(2000)] + [(9999, None, None, "x")]

@@ -13,10 +13,13 @@ Candidates are confirmed on their full sets.  To find groups without comparing
 all their pairs, each document is first compared with the leader of its keys: the
 document with the most company under its own keys.  What still shares a key with
 another group is settled by the rarest shingles of the full sets, which similar sets
-have in common: first with a few random documents that share one, then between all
-that are in different groups still, so that no link between groups is lost.  Near
-copies with different changes begin with shingles of their own, and so don't meet.
-Equal sets are one document throughout.
+have in common, in three rounds, after each of which linked groups become one: with
+a few random documents that share one, with the likeliest document of another group,
+and at last between all that are in different groups still, so that no link between
+groups is lost.  By then most of a large group of near copies has come
+together, and few of its pairs are left to compare.  Near copies with different
+changes begin with shingles of their own, and so don't meet.  Equal sets are one
+document throughout.
 """
 
 from __future__ import annotations
@@ -114,20 +117,25 @@ def index_keys(sets: DataFrame) -> DataFrame:
     return sets.withColumn("key", F.explode(F.array(*keys)))
 
 
-def rarest_shingles(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """For each of ``sets`` (_id, n_shingles, parities): its rarest shingles, with their place ``at`` in the set.
-
-    Two sets that are similar share one of these at least.  Shingles that only one
-    set has are left out.
-    """
+def whole_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """_id and all ``shingles`` of the documents that ``ids`` names."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             each = pa.array([s.view(np.int64) for s in shingle_sets(batch.column("text"), width)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("_id"), each], ["_id", "shingles"])
 
-    texts = docs.select("_id", "text").join(sets.select("_id"), "_id", "left_semi")
-    each = saved(texts.mapInArrow(listed, "_id long, shingles array<long>").select("_id", F.explode("shingles").alias("shingle")))
+    texts = docs.select("_id", "text").join(ids.select("_id"), "_id", "left_semi")
+    return texts.mapInArrow(listed, "_id long, shingles array<long>")
+
+
+def rarest_shingles(whole: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For each of ``sets`` (_id, n_shingles, parities): its rarest shingles, with their place ``at`` in the set.
+
+    Two sets that are similar share one of these at least.  Shingles that only one
+    set has are left out.
+    """
+    each = whole.join(sets.select("_id"), "_id", "left_semi").select("_id", F.explode("shingles").alias("shingle"))
     frequency = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
     order = Window.partitionBy("_id").orderBy(F.coalesce("times", F.lit(1)), "shingle")
     ranked = each.join(frequency, "shingle", "left").withColumn("at", F.row_number().over(order) - 1).where("times is not null")
@@ -159,7 +167,7 @@ def pairs_with_leaders(rarest: DataFrame, percent: int) -> DataFrame:
 
 
 def pairs_between_groups(rarest: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) from different groups that can be similar.
+    """All pairs (a, b) from different groups that can be similar, some repeated, and in how many bits their sketches are ``different``.
 
     Those of a shingle's largest group are met by the others only, not by each other.
     """
@@ -168,31 +176,37 @@ def pairs_between_groups(rarest: DataFrame, percent: int) -> DataFrame:
     rows = saved(rarest.join(largest.where("groups > 1"), "shingle"))
     x, y = rows.where("group != largest").alias("x"), rows.alias("y")
     other = (F.col("x.shingle") == F.col("y.shingle")) & F.expr("y.group = y.largest or x.group < y.group")
-    return x.join(y, other & can_be_similar(percent)).select(F.col("x._id").alias("a"), F.col("y._id").alias("b")).distinct()
+    # Higher-order functions add little to the generated code, which would be too long to be compiled with the sum of the condition twice.
+    bits = F.zip_with("x.parities", "y.parities", lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    different = F.aggregate(bits, F.lit(0), lambda total, n: total + n).alias("different")
+    return x.join(y, other & can_be_similar(percent)).select(F.col("x._id").alias("a"), F.col("y._id").alias("b"), different)
 
 
-def similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (a, b) whose full sets have a similarity of ``percent`` or more."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
+def nearest_pairs(rarest: DataFrame, percent: int) -> DataFrame:
+    """Of the pairs between groups, the least different one for each ``a``."""
+    return pairs_between_groups(rarest, percent).groupBy("a").agg(F.min(F.struct("different", "b"))["b"].alias("b"))
 
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), width)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("_id"), sets], ["_id", "shingles"])
+
+def remaining_pairs(rarest: DataFrame, percent: int) -> DataFrame:
+    """Every pair between groups once."""
+    return pairs_between_groups(rarest, percent).select("a", "b").distinct()
+
+
+def similar(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs`` (a, b) whose ``whole`` sets have a similarity of ``percent`` or more."""
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             close = []
             for x, y in zip(batch.column("of_a"), batch.column("of_b"), strict=True):
-                p, q = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                p, q = x.values.to_numpy(), y.values.to_numpy()
                 both = len(np.intersect1d(p, q, assume_unique=True))
                 close.append(100 * both >= percent * (len(p) + len(q) - both))
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    sets = saved(docs.select("_id", "text").join(wanted, "_id", "left_semi").mapInArrow(whole_sets, "_id long, shingles binary"))
     return (
-        pairs.join(sets.select(F.col("_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-        .join(sets.select(F.col("_id").alias("b"), F.col("shingles").alias("of_b")), "b")
+        pairs.join(whole.select(F.col("_id").alias("a"), F.col("shingles").alias("of_a")), "a")
+        .join(whole.select(F.col("_id").alias("b"), F.col("shingles").alias("of_b")), "b")
         .select("a", "b", "of_a", "of_b")
         .mapInArrow(confirmed, "a long, b long")
     )
@@ -240,17 +254,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     pairs = led.groupBy("_id").agg(F.min("leader").alias("leader")).select(F.col("_id").alias("a"), F.col("leader._id").alias("b"))
     x, y = (signatures.select(F.col("_id").alias(k), F.struct("n_shingles", "signature").alias(v)) for k, v in (("a", "x"), ("b", "y")))
     pairs = saved(pairs.join(x, "a").join(y, "b").where(may_be_similar(percent)).select("a", "b"))
-    links = saved(similar(pairs, docs, width, percent))
+    whole = saved(whole_sets(docs, signatures, width))
+    links = saved(similar(pairs, whole, percent))
     groups = grouped(signatures, links)
 
     members = open_keys.select("key", "_id").join(groups, "_id")
     undecided = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     left = members.join(undecided, "key", "left_semi").select("_id").distinct()
-    rarest = saved(rarest_shingles(docs, saved(signatures.select("_id", "n_shingles", "parities").join(left, "_id")), width, percent))
-    for candidates in (pairs_with_leaders, pairs_between_groups):
+    rarest = saved(rarest_shingles(whole, saved(signatures.select("_id", "n_shingles", "parities").join(left, "_id")), percent))
+    for candidates in (pairs_with_leaders, nearest_pairs, remaining_pairs):
         pairs = saved(candidates(rarest.join(groups, "_id"), percent))
         if not pairs.isEmpty():
-            links = links.union(saved(similar(pairs, docs, width, percent)))
+            links = links.union(saved(similar(pairs, whole, percent)))
             groups = grouped(signatures, links)
     of_sets = sets.join(groups, F.col("set._id") == F.col("_id"), "left").select("digest", F.coalesce("group", "set._id").alias("component_id"))
     return (
