@@ -2,18 +2,24 @@
 
 A page is cut at block-level tags.  The first pass decides the clear cases: blocks
 within menus, headers, footers, sidebars, notices, adverts, forms and comments are
-boilerplate, and so are blocks made of links; long blocks with the usual share of
-stop words are text.  What is left, such as titles, short lines and lists of names,
-is ambiguous.  In the second pass it takes the label of the nearest decided block on
-the same side of the article's border; text wins a tie, and where nothing near is
-decided, what lies in the article is text and what lies outside is not.
+boilerplate, and so are blocks made of links outside the article; long blocks with
+the usual share of stop words are text.  Where no block has them, the page is taken
+to be in another language, and long blocks are text without them.  What is left,
+such as titles, short lines and lists of names, is ambiguous.  In the second pass it
+takes the label of the nearest decided block on the same side of the article's
+border; text wins a tie, and where nothing near is decided, what lies in the article
+is text and what lies outside is not.
+
+Article elements count only if they hold at least half of the page's long blocks;
+otherwise they are teasers, and the whole page is read as one.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html import unescape
 
 import pyarrow as pa
@@ -23,8 +29,10 @@ from tidemart.llm.quality import COMMON_WORDS
 
 #: Elements whose contents are never text.
 UNSEEN = "script|style|noscript|template|textarea|select|button|svg|math|iframe|object|canvas|title"
+#: The rest of a tag; quotes count only where an attribute's value begins.  A tag that never ends takes the rest of the page.
+TAG_END = r"(?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b{TAG_END}>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)({TAG_END})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"([a-z-]+)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.IGNORECASE)
@@ -42,6 +50,8 @@ MARKS = frozenset(
     "menu nav navbar navigation breadcrumb breadcrumbs sidebar footer masthead topbar toolbar comment comments disqus reply replies respond share sharing "
     "social newsletter subscribe subscription signup login related recommended widget pagination pager skip".split()
 )
+#: Parts that turn such a class into a state of the page: "has-sidebar" isn't a sidebar.
+STATES = frozenset("has with no without".split())
 STOP_WORDS = frozenset(w for words in COMMON_WORDS.values() for w in words)
 LONG_CHARS, STOP_SHARE, LINK_SHARE = 70, 0.15, 0.5
 
@@ -53,16 +63,28 @@ class Block:
     article: int  # the number of the article that it lies in, 0 outside
     boilerplate: bool
 
+    @property
+    def long(self) -> bool:
+        return len(self.text) >= LONG_CHARS and not self.boilerplate and self.links <= LINK_SHARE * len(self.text)
+
     def label(self) -> bool | None:
         """True for text, False for boilerplate, None if that isn't clear."""
-        if self.boilerplate or self.links > LINK_SHARE * len(self.text):
+        if self.boilerplate:
             return False
-        if len(self.text) < LONG_CHARS:
+        if self.links > LINK_SHARE * len(self.text):
+            return None if self.article else False
+        if not self.long:
             return None
         words = self.text.lower().split()
         return True if sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words) else None
 
 
+def is_marked(value: str) -> bool:
+    """Whether one of the names in a class or id is that of boilerplate."""
+    names = (re.split("[_-]+", name) for name in value.split())
+    return any(not MARKS.isdisjoint(parts) and STATES.isdisjoint(parts) for parts in names)
+
+
 def is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
     if name in BOILERPLATE or (name == "header" and not in_article):
         return True
@@ -72,7 +94,7 @@ def is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
         key, value = key.lower(), "".join(values).lower()
         if key == "hidden" or (key == "aria-hidden" and value == "true") or (key == "style" and "display:none" in value.replace(" ", "")):
             return True
-        if (key == "role" and value in ROLES) or (key in ("class", "id") and not MARKS.isdisjoint(re.split(r"[\s_-]+", value))):
+        if (key == "role" and value in ROLES) or (key in ("class", "id") and is_marked(value)):
             return True
         if key in ("class", "id") and value == "header" and not in_article:
             return True
@@ -82,6 +104,7 @@ def is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
 def blocks(html: str) -> Iterator[Block]:
     """The page's blocks of text in order, with character references decoded and white space evened out."""
     stack: list[tuple[str, int, bool]] = []  # open elements: name, article, boilerplate
+    unclosed: Counter[str] = Counter()  # names of the open elements
     parts: list[str] = []
     links = in_link = articles = at = 0
     article, boilerplate = 0, False
@@ -114,6 +137,7 @@ def blocks(html: str) -> Iterator[Block]:
                 in_link = 0 if closing else 1
             elif not closing and name not in EMPTY and attributes and is_boilerplate(name, attributes, article > 0):
                 stack.append((name, article, boilerplate))
+                unclosed[name] += 1
                 yield from finished()
                 boilerplate = True
                 continue
@@ -121,16 +145,19 @@ def blocks(html: str) -> Iterator[Block]:
                 continue
         yield from finished()
         if closing:
-            if any(name == open_name for open_name, _, _ in stack):
+            if unclosed[name]:
                 while stack:
                     open_name, article, boilerplate = stack.pop()
+                    unclosed[open_name] -= 1
                     if open_name == name:
                         break
                 in_link = 0
         elif name not in EMPTY:
             if name == "p" and stack and stack[-1][0] == "p":  # a paragraph ends where the next one begins
                 _, article, boilerplate = stack.pop()
+                unclosed[name] -= 1
             stack.append((name, article, boilerplate))
+            unclosed[name] += 1
             if not boilerplate:
                 boilerplate = is_boilerplate(name, attributes, article > 0)
             if name in ARTICLE and not article:
@@ -143,8 +170,13 @@ def blocks(html: str) -> Iterator[Block]:
 def main_text(html: str | None) -> str:
     """The blocks of text, one a line; empty for a null page or one without text."""
     found = list(blocks(html or ""))
+    inside, outside = (sum(len(b.text) for b in found if b.long and bool(b.article) == within) for within in (True, False))
+    with_article = inside >= outside and any(b.article for b in found)
+    if not with_article:
+        found = [replace(b, article=0) for b in found]
     labels = [b.label() for b in found]
-    with_article = any(b.article for b in found)
+    if True not in labels:
+        labels = [True if b.long else label for b, label in zip(found, labels, strict=True)]
     kept = []
     before: dict[int, tuple[int, bool]] = {}
     after: list[tuple[int, bool] | None] = [None] * len(found)
