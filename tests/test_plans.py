@@ -25,6 +25,12 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "event_date" in read_schema and "product_name" not in read_schema
 
 
+def test_duplicate_report_compares_only_repeated_lines(spark, small_dir):
+    plan = _plan(intake.duplicate_version_report(spark, small_dir))
+    assert plan.count("FileScan") == 1
+    assert plan.index("Expand") < plan.index("Window ")  # the tree is printed from its last step to the scan
+
+
 def test_stored_mart_range_read_prunes_partitions(spark, small_dir):
     wh = jobs.Warehouse(tables.workspace(spark, "plan"))
     mart = marts.daily_sales_by_region(spark, small_dir)

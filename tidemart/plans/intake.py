@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.parsing import SOURCE_FIELDS, text_to_date, typed_source_columns
@@ -103,20 +103,22 @@ def amount_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_version_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transaction id on several lines: lines, versions, files, arrival span, ties, moved dates."""
     raw = landing.file_lines(spark, data_dir).where(F.col("transaction_id").isNotNull())
+    same_id = Window.partitionBy("transaction_id")
+    # most ids are delivered once; their lines leave before versions are compared
+    repeated = raw.withColumn("_lines", F.count(F.lit(1)).over(same_id)).withColumn("_last", F.max("landed_at").over(same_id)).where("_lines > 1")
     version = F.struct(*SOURCE_FIELDS)
-    per_id = raw.groupBy("transaction_id").agg(
+    per_id = repeated.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct(version).alias("versions"),
         F.count_distinct("file_name").alias("files"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
+        F.count_distinct(F.when(F.col("landed_at") == F.col("_last"), version)).alias("_latest_versions"),
         F.count_distinct(text_to_date(F.col("event_date"))).alias("_dates"),
-    ).where(F.col("lines") > 1)
-    at_time = raw.groupBy("transaction_id", "landed_at").agg(F.count_distinct(version).alias("_v"))
-    latest = at_time.groupBy("transaction_id").agg(F.max_by("_v", "landed_at").alias("_v_latest"))
-    return per_id.join(latest, "transaction_id").select(
+    )
+    return per_id.select(
         "transaction_id", "lines", "versions", "files", "first_landed", "last_landed",
-        (F.col("_v_latest") > 1).alias("tied_latest"),
+        (F.col("_latest_versions") > 1).alias("tied_latest"),
         (F.col("_dates") > 1).alias("date_moved"),
     )
 
