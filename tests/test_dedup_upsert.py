@@ -25,6 +25,13 @@ def test_ties_nulls_and_null_keys(spark):
     assert sorted((r.id or "", r.v or "") for r in ties) == [("", "q"), ("A", ""), ("A", "x"), ("A", "y")]
 
 
+def test_rows_with_a_key_are_not_sorted_before_their_shuffle(spark):
+    sales = spark.range(100).select((F.col("id") % 7).alias("sale"), "id")
+    plan = latest_per_key(sales, ["sale"], [F.col("id")])._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Range")[0].split("Exchange hashpartitioning")  # the first of two branches
+    assert "Sort" in above and "Sort" not in below
+
+
 def test_latest_matches_brute_force(spark, odd_dir):
     raw = spark.read.parquet(f"{odd_dir}/txn_file_rows.parquet")
     got = latest_per_key(raw, ["transaction_id"], [F.col("landed_at"), F.col("total_amount")])
