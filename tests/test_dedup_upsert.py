@@ -3,8 +3,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tidemart.operators import dedup
 from tidemart.operators.changes import change_feed
-from tidemart.operators.dedup import latest_per_key, latest_with_ties
+from tidemart.operators.dedup import latest_of_few_repeats, latest_per_key, latest_with_ties
 from tidemart.operators.upsert import upsert, upsert_columns
 
 T8, T12 = dt.datetime(2024, 1, 15, 8), dt.datetime(2024, 1, 15, 12)
@@ -32,6 +33,23 @@ def test_rows_with_a_key_are_not_sorted_before_their_shuffle(spark):
     assert "Sort" in above and "Sort" not in below
 
 
+def test_only_repeated_keys_are_shuffled_whole(spark, monkeypatch):
+    rows = spark.range(3000).select(F.when(F.col("id") % 50 > 0, F.col("id") % 2900).alias("sale"), "id", F.lit("x").alias("note"))
+    others = spark.createDataFrame([(7, 9000, "late"), (5000, 1, "new"), (None, 9001, None)], "sale long, id long, note string")
+    want = sorted(map(str, latest_per_key(rows.unionByName(others), ["sale"], [F.col("id")]).collect()))
+    compared = []
+
+    def latest(df, keys, order):
+        compared.append(df.count())
+        return latest_per_key(df, keys, order)
+
+    monkeypatch.setattr(dedup, "latest_per_key", latest)
+    assert sorted(map(str, latest_of_few_repeats(rows, ["sale"], [F.col("id")], others).collect())) == want
+    assert compared[0] < 300
+    monkeypatch.setattr(dedup, "KEY_MARKS", 64)  # nearly all keys share a mark with a repeated one
+    assert sorted(map(str, latest_of_few_repeats(rows, ["sale"], [F.col("id")], others, others.select("sale")).collect())) == want
+
+
 def test_latest_matches_brute_force(spark, odd_dir):
     raw = spark.read.parquet(f"{odd_dir}/txn_file_rows.parquet")
     got = latest_per_key(raw, ["transaction_id"], [F.col("landed_at"), F.col("total_amount")])

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tidemart.functions.time import utc_timestamp
 from tidemart.operators.bronze import file_rows_to_bronze, staged_to_bronze, union_sources
 from tidemart.operators.marts import enrich
-from tidemart.operators.silver import build_silver
+from tidemart.operators.silver import latest_versions, to_silver_shape
 from tidemart.sources import landing
-from tidemart.sources.submissions import judge_submissions, staged_rows
+from tidemart.sources.submissions import judge_submissions, staged_rows, submitted_ids
 
 # Clock used by read-only queries that derive silver on the fly.
 DEFAULT_RUN_AT = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
@@ -35,6 +35,18 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_rows(judged(spark, data_dir))
 
 
+def _bronze_parts(
+    spark: SparkSession, data_dir: str, run_at: dt.datetime, before: dt.datetime | None
+) -> tuple[DataFrame, DataFrame]:
+    run = utc_timestamp(run_at)
+    lines = typed_lines(spark, data_dir, keep_coupon=True)
+    stg = staged(spark, data_dir)
+    if before is not None:
+        lines = lines.where(F.col("landed_at") < utc_timestamp(before))
+        stg = stg.where(F.col("submitted_at") < utc_timestamp(before))
+    return file_rows_to_bronze(lines, run), staged_to_bronze(stg, run)
+
+
 def bronze_rows(
     spark: SparkSession,
     data_dir: str,
@@ -42,13 +54,7 @@ def bronze_rows(
     before: dt.datetime | None = None,
 ) -> DataFrame:
     """All file lines and staged records (optionally those arrived before ``before``) as bronze rows."""
-    run = utc_timestamp(run_at)
-    lines = typed_lines(spark, data_dir, keep_coupon=True)
-    stg = staged(spark, data_dir)
-    if before is not None:
-        lines = lines.where(F.col("landed_at") < utc_timestamp(before))
-        stg = stg.where(F.col("submitted_at") < utc_timestamp(before))
-    return union_sources(file_rows_to_bronze(lines, run), staged_to_bronze(stg, run))
+    return union_sources(*_bronze_parts(spark, data_dir, run_at, before))
 
 
 def silver(
@@ -58,7 +64,8 @@ def silver(
     before: dt.datetime | None = None,
 ) -> DataFrame:
     """Silver over all data (or data arrived before ``before``), with hidden version columns."""
-    return build_silver(bronze_rows(spark, data_dir, run_at, before), utc_timestamp(run_at))
+    shaped = (to_silver_shape(part, utc_timestamp(run_at)) for part in _bronze_parts(spark, data_dir, run_at, before))
+    return latest_versions(*shaped, submitted_ids(landing.submissions(spark, data_dir)))
 
 
 def enriched(spark: SparkSession, data_dir: str, snapshot_date: dt.date = LATEST_SNAPSHOT) -> DataFrame:
