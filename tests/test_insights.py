@@ -30,3 +30,11 @@ def test_subtotals_stay_apart_from_null_values(spark):
     found = {(r.region, r.category, r.all_regions, r.all_categories): (r.revenue, r.transactions, r.units, r.customers) for r in cube.where("not all_months").collect()}
     assert found[None, "Home", False, False] == (1.0, 1, 1, 1) and found[None, "Home", True, False] == (1.5, 2, 1, 1)
     assert found[None, None, True, True] == (1.75, 3, 3, 2) and found[None, None, False, True] == (1.0, 1, 1, 1)
+
+
+def test_cube_shuffles_totals_instead_of_a_row_per_customer_and_level(spark):
+    """Spark's own cube sends each customer to every level."""
+    sales = spark.createDataFrame([("East", "Home", "C1", 100, 1)], "region string, category string, customer string, cents long, quantity int")
+    plan = insights.sales_cube(sales.withColumn("month", F.lit("2024-01-01").cast("date")))._jdf.queryExecution().executedPlan().toString()
+    last, by_customer = plan.split("Exchange hashpartitioning")[:2]
+    assert "Expand" not in plan and "customer" not in by_customer.split("), ENSURE_REQUIREMENTS")[0]

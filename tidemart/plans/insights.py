@@ -37,21 +37,31 @@ def _money(cents: Column) -> Column:
     return cents / F.lit(100.0)
 
 
+CUBE = ("month", "region", "category")
+
+
 def sales_cube(sales: DataFrame) -> DataFrame:
     """Totals of every combination of month, region and category, and of every subtotal over them.
 
-    Each customer is reduced to one row per combination before Spark expands the
-    rows to the eight levels, where distinct customers are counted anew.
+    Each customer is reduced to one row per combination, and these rows are brought together
+    by customer.  So the task that holds a customer knows every level it belongs to, and
+    only the totals of the levels are shuffled, not eight rows per customer.
     """
-    per_customer = sales.groupBy("month", "region", "category", "customer").agg(
+    per_customer = sales.groupBy(*CUBE, "customer").agg(
         F.sum("cents").alias("cents"), F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("quantity")
-    )
-    return per_customer.cube("month", "region", "category").agg(
-        *[(F.grouping(c) == 1).alias(f"all_{name}") for c, name in (("month", "months"), ("region", "regions"), ("category", "categories"))],
-        _money(F.sum("cents")).alias("revenue"),
-        F.sum("n").alias("transactions"),
-        F.sum("quantity").alias("units"),
-        F.count_distinct("customer").alias("customers"),
+    ).repartition("customer")
+    every = [[c for i, c in enumerate(CUBE) if not level >> i & 1] for level in range(2 ** len(CUBE))]
+    levels = F.array(*[
+        F.struct(*[F.lit(c not in kept).alias(f"all_{c}") for c in CUBE], *[(F.col(c) if c in kept else F.lit(None)).alias(c) for c in CUBE])
+        for kept in every
+    ])
+    parts = [*[f"all_{c}" for c in CUBE], *CUBE]
+    sums = [F.sum(c).alias(c) for c in ("cents", "n", "quantity")]
+    once = per_customer.select("customer", "cents", "n", "quantity", F.inline(levels)).groupBy("customer", *parts).agg(*sums)
+    return once.groupBy(*parts).agg(*sums, F.count("customer").alias("customers")).select(
+        *CUBE,
+        F.col("all_month").alias("all_months"), F.col("all_region").alias("all_regions"), F.col("all_category").alias("all_categories"),
+        _money(F.col("cents")).alias("revenue"), F.col("n").alias("transactions"), F.col("quantity").alias("units"), "customers",
     )
 
 
