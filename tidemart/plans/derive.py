@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.time import utc_timestamp
 from tidemart.operators.bronze import file_rows_to_bronze, staged_to_bronze, union_sources
 from tidemart.operators.marts import enrich
-from tidemart.operators.silver import latest_versions, to_silver_shape
+from tidemart.operators.silver import latest_of_lines_and_staged, to_silver_shape
 from tidemart.sources import landing
 from tidemart.sources.submissions import judge_submissions, staged_rows, submitted_ids
 
@@ -65,7 +65,7 @@ def silver(
 ) -> DataFrame:
     """Silver over all data (or data arrived before ``before``), with hidden version columns."""
     shaped = (to_silver_shape(part, utc_timestamp(run_at)) for part in _bronze_parts(spark, data_dir, run_at, before))
-    return latest_versions(*shaped, submitted_ids(landing.submissions(spark, data_dir)))
+    return latest_of_lines_and_staged(*shaped, submitted_ids(landing.submissions(spark, data_dir)))
 
 
 def enriched(spark: SparkSession, data_dir: str, snapshot_date: dt.date = LATEST_SNAPSHOT) -> DataFrame:
