@@ -34,3 +34,16 @@ def test_balanced_write_caps_files(spark):
     assert (found["hot"].rows, found["cold"].rows) == (4000, 1000) and found["hot"].files >= 4
     biggest = spark.read.parquet(path).groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
     assert biggest <= 1000
+
+
+def test_rows_written_as_read_keep_every_core_busy(spark):
+    root = tables.workspace(spark, "as_read")
+    spark.range(64).selectExpr("id % 32 AS part", "id").repartition(1).write.partitionBy("part").parquet(f"{root}/from")
+    limit = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.files.minPartitionNum"
+    before = [spark.conf.get(name, None) for name in limit]
+    rows = spark.read.parquet(f"{root}/from").withColumn("task", F.spark_partition_id())
+    assert tables.overwrite_as_read(rows, f"{root}/to", ["part"]) == 64
+    assert [spark.conf.get(name, None) for name in limit] == before
+    written = spark.read.parquet(f"{root}/to")
+    assert sorted(r.id for r in written.collect()) == list(range(64))
+    assert written.select("task").distinct().count() >= 3 * spark.sparkContext.defaultParallelism
